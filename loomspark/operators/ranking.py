@@ -41,9 +41,11 @@ def positions_within(df: DataFrame, group_cols: list[str], order: list, name: st
     """
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + _order_cols(order)
     ranked = global_positions(df, keys, "_g")
-    starts = ranked.groupBy(*group_cols).agg(F.min("_g").alias("_start"))
-    return ranked.join(starts, [ranked[c].eqNullSafe(starts[c]) for c in group_cols], "inner").select(
-        *[ranked[c] for c in df.columns], (ranked["_g"] - starts["_start"] + 1).cast("bigint").alias(name)
+    starts = ranked.groupBy(*group_cols).agg(F.min("_g").alias("_start")) \
+        .select(*[F.col(c).alias("_s_" + c) for c in group_cols], "_start")
+    cond = [F.col(c).eqNullSafe(F.col("_s_" + c)) for c in group_cols]
+    return ranked.join(starts, cond, "inner").select(
+        *df.columns, (F.col("_g") - F.col("_start") + 1).cast("bigint").alias(name)
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,15 +40,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staged tables.
 
-    Read from ``spark.checkpoint.dir``; a job never invents a machine-local
-    folder, so an unset value is an error the caller must fix.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).  A
+    job never invents a machine-local folder on a cluster: an unset value is
+    an error, except on a ``local`` master, where the one machine is the whole
+    cluster and a fresh folder under the system temp dir is set for the session.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if value:
+        return value.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    return value.rstrip("/")
+    value = tempfile.mkdtemp(prefix="loomspark-checkpoints-")
+    spark.conf.set("spark.checkpoint.dir", value)
+    spark.sparkContext.setCheckpointDir(value)
+    return value
 
 
 def fresh_path(spark: SparkSession, purpose: str) -> str:

@@ -243,3 +243,36 @@ SELECT bucket, row_number() OVER (PARTITION BY bucket ORDER BY l_quantity NULLS
        l_orderkey, l_linenumber, l_quantity
 FROM (SELECT *, CASE WHEN l_quantity > 15 THEN 0 ELSE 1 END AS bucket FROM lineitem)
 """
+
+
+# ---------------------------------------------------------------- phone traffic, friends, reviews, files
+
+TRAFFIC_MEASURES = ["up", "down", "total_up", "total_down"]
+PHONE_PREFIXES = ["135", "136", "137", "138", "139"]
+
+
+def phone_traffic_totals(records: DataFrame) -> DataFrame:
+    """Per phone number, the sums of the four traffic measures."""
+    return relational.reduce_by_key(records, ["phone"], [F.sum(m).cast("bigint").alias(m) for m in TRAFFIC_MEASURES])
+
+
+def traffic_sorted(totals: DataFrame) -> DataFrame:
+    """Totals ordered by upstream volume, largest first, ties by phone; rank is the position."""
+    return ranking.global_positions(totals, [F.col("up").desc(), F.col("phone").asc()], "rank") \
+        .select("rank", "phone", *TRAFFIC_MEASURES)
+
+
+def traffic_by_prefix(totals: DataFrame) -> DataFrame:
+    """Totals with bucket 0-4 for phones starting 135-139 and 5 for any other prefix."""
+    return relational.split_by_prefix(totals, "phone", PHONE_PREFIXES).select("phone", "bucket", "up", "down")
+
+
+def split_reviews(reviews: DataFrame, rating_col: str) -> DataFrame:
+    """``good`` when the rating field is exactly '0', else ``bad`` (neutral and missing included)."""
+    verdict = F.when(F.col(rating_col) == "0", F.lit("good")).otherwise(F.lit("bad"))
+    return reviews.withColumn("verdict", verdict)
+
+
+def write_reviews(reviews: DataFrame, path: str) -> None:
+    """Good and bad reviews to separate folders."""
+    relational.write_buckets(reviews, path, "verdict")

@@ -276,3 +276,19 @@ def split_reviews(reviews: DataFrame, rating_col: str) -> DataFrame:
 def write_reviews(reviews: DataFrame, path: str) -> None:
     """Good and bad reviews to separate folders."""
     relational.write_buckets(reviews, path, "verdict")
+
+
+def count_window_sums_job(spark: SparkSession, root: str) -> DataFrame:
+    """On every third event of each user, the sum of that user's last five values."""
+    from loomspark.streaming.events import count_window_sums
+    return count_window_sums(read_table(spark, root, "events"))
+
+
+COUNT_WINDOW_SUMS_SQL = """
+SELECT user_id, n, total FROM (
+  SELECT user_id, n, sum(value) OVER (PARTITION BY user_id ORDER BY n ROWS BETWEEN 4 PRECEDING AND CURRENT ROW) AS total
+  FROM (SELECT user_id, value, row_number() OVER (PARTITION BY user_id
+               ORDER BY ts NULLS LAST, event_id NULLS LAST, value NULLS LAST) AS n
+        FROM events WHERE user_id IS NOT NULL))
+WHERE n % 3 = 0
+"""

@@ -119,78 +119,101 @@ def json_values(doc: Column, path: str) -> Column:
     return F.transform(items, lambda e: F.get_json_object(e, "$" + rest))
 
 
-def form_value(body: Column, name: str) -> Column:
-    """URL-decoded value of a form field; a repeated name takes its last value."""
-    return F.try_url_decode(last_value(key_value_pairs(body, "&", "=", trim_names=False), name))
-
-
 # ---------------------------------------------------------------- search
 
-def _search_field(rule: ParseRule, path: str | None, request: Column, body: Column, ok_xml: Column) -> Column:
+def prepare_documents(df: DataFrame, rules: list[ParseRule], rule_id: str, request: str, body: str,
+                      behavior_type: int) -> tuple[DataFrame, dict]:
+    """Add per-row helper columns shared by every field of one behaviour's rules.
+
+    The URL and form pairs, each JSON rule's decoded document and the XML
+    guard are computed once per row (and the guard only for rows an XML rule
+    picked), instead of once per extracted field.
+    """
+    mine = [r for r in rules if r.behavior_type == behavior_type]
+    rid = F.col(rule_id)
+    ctx = {"rules": mine, "rule_id": rid}
+    df = df.withColumn("_qpairs", key_value_pairs(url_query(F.col(request)), "&", "=", trim_names=False)) \
+        .withColumn("_bpairs", key_value_pairs(F.col(body), "&", "=", trim_names=False))
+    xml_ids = [r.rule_id for r in mine if r.is_xml]
+    df = df.withColumn("_xml_ok", F.when(rid.isin(xml_ids), xml_ok(F.col(body))).otherwise(F.lit(False))
+                       if xml_ids else F.lit(False))
+    for r in mine:
+        if r.is_json and not r.is_xml:
+            if behavior_type == 1:
+                doc = booking_document(r, F.col(body), F.col("_bpairs"))
+            elif r.is_application_json or not r.form_field:
+                doc = F.col(body)
+            else:
+                doc = F.try_url_decode(last_value(F.col("_bpairs"), r.form_field))
+            df = df.withColumn(f"_doc_{r.rule_id}", F.when(rid == F.lit(r.rule_id), doc))
+    ctx.update(body=F.col(body), qpairs=F.col("_qpairs"), bpairs=F.col("_bpairs"), ok_xml=F.col("_xml_ok"))
+    return df, ctx
+
+
+HELPER_COLUMNS_PREFIXES = ("_qpairs", "_bpairs", "_xml_ok", "_doc_")
+
+
+def drop_helpers(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c.startswith(HELPER_COLUMNS_PREFIXES)])
+
+
+def _search_field(rule: ParseRule, path: str | None, ctx: dict) -> Column:
     if path is None:
         return F.lit(None).cast("string")
     if rule.is_xml:
-        return xml_text(body, path, ok_xml)
+        return xml_text(ctx["body"], path, ctx["ok_xml"])
     if rule.is_json:
-        doc = body if (rule.is_application_json or not rule.form_field) else form_value(body, rule.form_field)
-        return json_value(doc, path)
+        return json_value(F.col(f"_doc_{rule.rule_id}"), path)
     if rule.is_normal_get:
-        pairs = key_value_pairs(url_query(request), "&", "=", trim_names=False)
-        return F.try_url_decode(last_value(pairs, path))
+        return F.try_url_decode(last_value(ctx["qpairs"], path))
     if rule.is_normal_form:
-        return form_value(body, path)
+        return F.try_url_decode(last_value(ctx["bpairs"], path))
     return F.lit(None).cast("string")
 
 
-def search_fields(rules: list[ParseRule], rule_id: Column, request: Column, body: Column) -> Column:
-    """Struct of the eight search fields extracted by the request's rule."""
-    ok_xml = xml_ok(body)
+def search_fields(ctx: dict) -> Column:
+    """Struct of the eight search fields extracted by the request's rule (see :func:`prepare_documents`)."""
     out = []
     for name in SEARCH_FIELDS:
         value = F.lit(None).cast("string")
-        for rule in rules:
-            if rule.behavior_type != 0:
-                continue
-            value = F.when(rule_id == F.lit(rule.rule_id),
-                           _search_field(rule, rule.paths.get(SEARCH_PATHS[name]), request, body, ok_xml)
-                           ).otherwise(value)
+        for rule in ctx["rules"]:
+            value = F.when(ctx["rule_id"] == F.lit(rule.rule_id),
+                           _search_field(rule, rule.paths.get(SEARCH_PATHS[name]), ctx)).otherwise(value)
         out.append(value.cast("string").alias(name))
     return F.struct(*out)
 
 
 # ---------------------------------------------------------------- booking
 
-def booking_document(rule: ParseRule, body: Column) -> Column:
+def booking_document(rule: ParseRule, body: Column, body_pairs: Column) -> Column:
     """The JSON document a booking rule reads: the body, or its form field with one outer [ ] removed."""
     if rule.is_application_json or not rule.form_field:
         doc = body
     else:
-        doc = F.regexp_replace(form_value(body, rule.form_field), "(?s)^\\s*\\[(.*)\\]\\s*$", "$1")
+        field_value = F.try_url_decode(last_value(body_pairs, rule.form_field))
+        doc = F.regexp_replace(field_value, "(?s)^\\s*\\[(.*)\\]\\s*$", "$1")
     return F.replace(doc, F.lit("\\x22"), F.lit('"'))
 
 
-def _booking_field(rule: ParseRule, name: str, body: Column, ok_xml: Column) -> Column:
+def _booking_field(rule: ParseRule, name: str, ctx: dict) -> Column:
     path = rule.paths.get(BOOKING_PATHS[name])
     is_list = name in BOOKING_LISTS
     if path is None:
         return F.lit(None).cast("array<string>" if is_list else "string")
     if rule.is_xml:
-        return xml_texts(body, path, ok_xml) if is_list else xml_text(body, path, ok_xml)
-    doc = booking_document(rule, body)
+        return xml_texts(ctx["body"], path, ctx["ok_xml"]) if is_list else xml_text(ctx["body"], path, ctx["ok_xml"])
+    doc = F.col(f"_doc_{rule.rule_id}")
     return json_values(doc, path) if is_list else json_value(doc, path)
 
 
-def booking_fields(rules: list[ParseRule], rule_id: Column, body: Column) -> Column:
-    """Struct of booking fields: passengers, contact (digested) and flight."""
-    ok_xml = xml_ok(body)
+def booking_fields(ctx: dict) -> Column:
+    """Struct of booking fields: passengers, contact (digested) and flight (see :func:`prepare_documents`)."""
     raw = {}
     for name in BOOKING_PATHS:
         is_list = name in BOOKING_LISTS
         value = F.lit(None).cast("array<string>" if is_list else "string")
-        for rule in rules:
-            if rule.behavior_type != 1:
-                continue
-            value = F.when(rule_id == F.lit(rule.rule_id), _booking_field(rule, name, body, ok_xml)).otherwise(value)
+        for rule in ctx["rules"]:
+            value = F.when(ctx["rule_id"] == F.lit(rule.rule_id), _booking_field(rule, name, ctx)).otherwise(value)
         raw[name] = value
     first, last = raw["psg_first"], raw["psg_last"]
     names = F.when(first.isNull() & last.isNull(), F.lit(None).cast("array<string>")).otherwise(

@@ -91,14 +91,18 @@ def with_parse_rule(routed: DataFrame, rules: list[parsing.ParseRule]) -> DataFr
 
 def with_search(df: DataFrame, rules: list[parsing.ParseRule]) -> DataFrame:
     """Adds the ``search`` struct for query requests."""
-    s = parsing.search_fields(rules, F.col("rule_id"), F.col("request"), F.col("request_body"))
-    return df.withColumn("search", F.when((F.col("behavior") == "Query") & F.col("rule_id").isNotNull(), s))
+    staged, ctx = parsing.prepare_documents(df, rules, "rule_id", "request", "request_body", 0)
+    s = parsing.search_fields(ctx)
+    out = staged.withColumn("search", F.when((F.col("behavior") == "Query") & F.col("rule_id").isNotNull(), s))
+    return parsing.drop_helpers(out)
 
 
 def with_booking(df: DataFrame, rules: list[parsing.ParseRule]) -> DataFrame:
     """Adds the ``booking`` struct for booking requests."""
-    b = parsing.booking_fields(rules, F.col("rule_id"), F.col("request_body"))
-    return df.withColumn("booking", F.when((F.col("behavior") == "Book") & F.col("rule_id").isNotNull(), b))
+    staged, ctx = parsing.prepare_documents(df, rules, "rule_id", "request", "request_body", 1)
+    b = parsing.booking_fields(ctx)
+    out = staged.withColumn("booking", F.when((F.col("behavior") == "Book") & F.col("rule_id").isNotNull(), b))
+    return parsing.drop_helpers(out)
 
 
 def package_records(df: DataFrame) -> DataFrame:

@@ -74,17 +74,20 @@ def parse_fields(df: DataFrame) -> DataFrame:
 
 
 def well_formed_requests(log: DataFrame) -> DataFrame:
-    """Distinct, well-formed messages of a raw request log, split into fields."""
-    return parse_fields(with_split_line(distinct_messages(log)))
+    """Distinct, well-formed messages of a raw request log, split into fields.
+
+    Lines are split before redeliveries are removed: copies of a message are
+    identical, so the result is the same, and the de-duplicating shuffle then
+    carries only the fields a job goes on to use rather than the whole line.
+    """
+    return distinct_messages(parse_fields(with_split_line(log)))
 
 
 def malformed_requests(log: DataFrame) -> DataFrame:
     """Distinct messages that cannot be split into the twelve fields, with the reason."""
-    return (
-        with_split_line(distinct_messages(log))
-        .filter(F.col("reject_reason").isNotNull())
+    rejects = with_split_line(log).filter(F.col("reject_reason").isNotNull()) \
         .select("kafka_partition", "kafka_offset", "line", F.col("reject_reason").alias("reason"))
-    )
+    return distinct_messages(rejects)
 
 
 # ---------------------------------------------------------------- cookies

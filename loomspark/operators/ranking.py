@@ -102,3 +102,27 @@ def latest_per_key(df: DataFrame, key: list[str], order_col: str) -> DataFrame:
     """
     latest = df.groupBy(*key).agg(F.max(order_col).alias(order_col))
     return df.join(latest, [*key, order_col], "left_semi")
+
+
+def rank_within_large(df: DataFrame, by: list[str], value: str, tie_breaker: str, descending: bool = True) -> DataFrame:
+    """``rnk`` and ``dense`` of ``value`` within each group, for groups too large for one task.
+
+    ``rnk`` is 1 plus the rows with a strictly better value: the position of
+    the first row holding that value, found with distributed positions and a
+    per-(group, value) minimum.  ``dense`` is the position of the value among
+    the group's distinct values.  Nulls rank last.  Every step is a shuffle on
+    (group, value) or a range-partitioned numbering; no group is gathered into
+    one task.
+    """
+    v = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
+    numbered = positions_within(df, by, [v, F.col(tie_breaker).asc()], "_pos")
+    keys = [*by, value]
+    firsts = numbered.groupBy(*keys).agg(F.min("_pos").alias("_first"))
+    dense = positions_within(df.select(*keys).distinct(), by, [v], "_dense")
+
+    firsts = firsts.select(*[F.col(k).alias("_f_" + k) for k in keys], "_first")
+    dense = dense.select(*[F.col(k).alias("_d_" + k) for k in keys], "_dense")
+    joined = numbered \
+        .join(firsts, [F.col(k).eqNullSafe(F.col("_f_" + k)) for k in keys]) \
+        .join(dense, [F.col(k).eqNullSafe(F.col("_d_" + k)) for k in keys])
+    return joined.select(*df.columns, F.col("_first").cast("int").alias("rnk"), F.col("_dense").cast("int").alias("dense"))

@@ -87,8 +87,14 @@ def top_orders_per_priority_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def balance_ranks_job(spark: SparkSession, root: str) -> DataFrame:
+    """Balance rank per nation with and without gaps.
+
+    A nation holds a large share of all customers, so the ranks are computed
+    with distributed positions rather than one window task per nation.
+    """
     customers = read_table(spark, root, "customer").select("c_custkey", "c_nationkey", "c_acctbal")
-    return ranking.rank_within(customers, ["c_nationkey"], [F.col("c_acctbal").desc_nulls_last()])
+    return ranking.rank_within_large(customers, ["c_nationkey"], "c_acctbal", "c_custkey") \
+        .select("c_custkey", "c_nationkey", "c_acctbal", "rnk", "dense")
 
 
 def order_line_window_stats_job(spark: SparkSession, root: str) -> DataFrame:

@@ -234,3 +234,27 @@ def booking_fields(ctx: dict) -> Column:
         raw["cabin"].alias("cabin"),
         raw["user_id"].alias("user_id"), raw["guest_id"].alias("guest_id"),
     )
+
+
+def trip_type_from_xml(body: Column) -> Column:
+    """Trip type from an XML body's ``SEGTYPE`` node: S one-way, R round trip, else unknown."""
+    seg = xml_text(body, "//SEGTYPE", xml_ok(body))
+    return F.when(seg == "S", F.lit("OneWay")).when(seg == "R", F.lit("RoundTrip")).otherwise(F.lit("Unknown"))
+
+
+def _keyed_entry(key: str):
+    return lambda t, i: F.struct(F.concat(F.lit(key), i.cast("string")), t)
+
+
+def payload_to_map(payload: Column, is_xml: bool = False, paths: dict[str, str] | None = None) -> Column:
+    """A flat JSON object as ``map<string,string>``, or XML node texts keyed by name plus index."""
+    if not is_xml:
+        return F.from_json(payload, "map<string,string>")
+    ok = xml_ok(payload)
+    entries = []
+    for key, path in (paths or {}).items():
+        texts = F.coalesce(xml_texts(payload, path, ok), F.array().cast("array<string>"))
+        entries.append(F.transform(texts, _keyed_entry(key)))
+    if not entries:
+        return F.create_map().cast("map<string,string>")
+    return F.map_from_entries(F.flatten(F.array(*entries)))

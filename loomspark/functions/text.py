@@ -75,3 +75,17 @@ def try_cast(col: Column | str, data_type: str) -> Column:
     """Cast that yields null instead of failing on bad input."""
     c = F.col(col) if isinstance(col, str) else col
     return c.try_cast(data_type)
+
+
+def split_fields(df, col: str, sep: str, fields: list[tuple[str, int, str]]):
+    """Typed columns from a delimited text column by position; negative positions count from the end.
+
+    ``fields`` holds (name, 0-based position, type); a missing or unparsable
+    field is null.
+    """
+    parts = split_literal(F.col(col), sep)
+    out = []
+    for name, pos, typ in fields:
+        value = F.try_element_at(parts, F.lit(pos + 1 if pos >= 0 else pos))
+        out.append((value if typ == "string" else value.try_cast(typ)).alias(name))
+    return df.select("*", *out)

@@ -143,3 +143,13 @@ def page_rows(cells: DataFrame, size: int, page: int | None = None, after: str |
         first = (page - 1) * size + 1
         chosen = ranked.filter((F.col("_pos") >= first) & (F.col("_pos") < first + size)).select("row_key")
     return cells.join(chosen, "row_key", "left_semi")
+
+
+def filter_all(cells_df: DataFrame, row_filters: list | None = None, cell_filters: list[Column] | None = None) -> DataFrame:
+    """AND of several filters: row-level filters (functions of the cell table) first, then cell predicates."""
+    out = cells_df
+    for f in row_filters or []:
+        out = f(out)
+    for pred in cell_filters or []:
+        out = out.filter(pred)
+    return out

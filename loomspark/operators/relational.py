@@ -43,12 +43,15 @@ def seeded_max(df: DataFrame, key: list[str], col: str, seed: float, name: str)
 
 def concat_values(df: DataFrame, key: list[str], col: str, order: list[str], seed: str,
                   sep: str = "|", name: str = "trail") -> DataFrame:
-    """Per key, ``seed`` then the non-null values of ``col`` in ``order``, joined by ``sep``.
+    """Per key, ``seed`` then the non-null values of ``col`` in ``order`` (nulls last), joined by ``sep``.
 
     Only a small struct per row is collected, and the sort runs per group on
     the collected array.
     """
-    packed = F.collect_list(F.when(F.col(col).isNotNull(), F.struct(*[F.col(c) for c in order], F.col(col).alias("_v"))))
+    keys = []
+    for c in order:
+        keys += [F.col(c).isNull(), F.col(c)]
+    packed = F.collect_list(F.when(F.col(col).isNotNull(), F.struct(*keys, F.col(col).alias("_v"))))
     ordered = F.transform(F.array_sort(packed), lambda s: s["_v"])
     return df.groupBy(*key).agg(F.array_join(F.concat(F.array(F.lit(seed)), ordered), sep).alias(name))
 
@@ -158,3 +161,65 @@ def common_friends(edges: DataFrame, user: str = "user", friend: str = "friend")
     b = e.select(F.col("u").alias("user_b"), "f")
     pairs = a.join(b, "f").filter(F.col("user_a") < F.col("user_b"))
     return pairs.groupBy("user_a", "user_b").agg(F.array_sort(F.collect_list("f")).alias("common"))
+
+
+def select_where(df: DataFrame, cols: list, pred: Column | str | None = None) -> DataFrame:
+    """Projection (names or expressions) after an optional filter; both reach the scan when they can."""
+    out = df.filter(pred) if pred is not None else df
+    return out.select(*cols)
+
+
+def run_sql(spark, sql: str, **views: DataFrame) -> DataFrame:
+    """Run SQL over DataFrames registered as temporary views under the given names."""
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return spark.sql(sql)
+
+
+def distinct_rows(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Whole-row distinct, or one row per key (the first by a partial aggregation)."""
+    return df.distinct() if not keys else df.dropDuplicates(keys)
+
+
+def exclude_listed(df: DataFrame, listed: DataFrame, key: str, flag: str | None = None) -> DataFrame:
+    """Rows whose ``key`` is not listed (with ``flag`` true when given); works for a stream against a table."""
+    keys = listed.filter(F.col(flag)) if flag else listed
+    return df.join(keys.select(F.col(key)).distinct(), key, "left_anti")
+
+
+def secondary_sort(df: DataFrame, first: str, second: str) -> DataFrame:
+    """Rows ordered by ``first`` then ``second``, duplicates kept (a distributed range sort)."""
+    return df.orderBy(first, second)
+
+
+def sort_within_partitions(df: DataFrame, order: list) -> DataFrame:
+    """Sort each partition locally, with no shuffle."""
+    return df.sortWithinPartitions(*order)
+
+
+def union_streams(*dfs: DataFrame) -> DataFrame:
+    """Merge streams or tables with the same columns, keeping duplicates."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d)
+    return out
+
+
+def access_gaps(df: DataFrame, keys: list[str], ts: str, name: str = "gap_ms") -> DataFrame:
+    """Milliseconds since the previous hit of the same key, times truncated to whole seconds."""
+    sec = F.unix_seconds(F.col(ts))
+    w = Window.partitionBy(*keys).orderBy(sec)
+    return df.withColumn(name, (sec - F.lag(sec).over(w)) * 1000)
+
+
+def apply_function(df: DataFrame, fn, cols: list[str], name: str, return_type: str = "string") -> DataFrame:
+    """Add ``name`` computed by a user's vectorised function of pandas Series (Arrow batches, not rows)."""
+    from pyspark.sql.functions import pandas_udf
+    udf = pandas_udf(fn, return_type)
+    return df.withColumn(name, udf(*[F.col(c) for c in cols]))
+
+
+def register_function(spark, name: str, fn, return_type: str = "string") -> None:
+    """Make a vectorised pandas function callable from SQL as ``name``."""
+    from pyspark.sql.functions import pandas_udf
+    spark.udf.register(name, pandas_udf(fn, return_type))

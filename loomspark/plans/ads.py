@@ -20,6 +20,19 @@ from loomspark.sources.tables import read_table
 
 GEO_COLUMNS = ["region", "city", "longitude", "latitude"]
 
+# Columns of the delivered ad log, in delivery order; the stored table appends the four geo columns.
+AD_LOG_COLUMNS = ["uuid", "sessionid", "sdkversion", "adplatformkey", "requestdate", "ip", "appid",
+    "appname", "device", "osversion", "density", "ispname", "networkmannername", "adspacetypename",
+    "district", "cur", "imei", "mac", "idfa", "openudid", "androidid", "rtbprovince", "rtbcity",
+    "rtbdistrict", "rtbstreet", "storeurl", "realip", "imeimd5", "macmd5", "idfamd5", "openudidmd5",
+    "androididmd5", "imeisha1", "macsha1", "idfasha1", "openudidsha1", "androididsha1", "uuidunknow",
+    "userid", "reqdate", "title", "keywords", "tagid", "callbackdate", "channelid", "email", "tel", "age",
+    "sex", "advertisersid", "adorderid", "adcreativeid", "adplatformproviderid", "putinmodeltype",
+    "requestmode", "client", "pw", "ph", "ispid", "networkmannerid", "iseffective", "isbilling",
+    "adspacetype", "devicetype", "processnode", "apptype", "paymode", "isbid", "iswin", "isqualityapp", "aw",
+    "ah", "reqhour", "iptype", "mediatype", "adprice", "adppprice", "bidprice", "winprice", "rate",
+    "cnywinprice", "bidfloor", "initbidprice", "adpayment", "agentrate", "lomarkrate", "adxrate"]
+
 # Flag columns that decide which copy of a resent event is kept (largest first).
 _COPY_ORDER = ["iseffective", "isbilling", "isbid", "iswin"]
 
@@ -50,6 +63,27 @@ def stored_ad_table(ad_log: DataFrame, ip_ranges: DataFrame) -> DataFrame:
     return enrich_geo(one_row_per_event(ad_log), ip_ranges)
 
 
+def conform_ad_log(enriched: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The stored layout: ``uuid`` first, then the delivered columns, then the four geo columns."""
+    cols = columns or [c for c in enriched.columns if c not in GEO_COLUMNS and c != "uuid"]
+    return enriched.select("uuid", *cols, *GEO_COLUMNS)
+
+
+def ad_etl(raw: DataFrame, ip_ranges: DataFrame, processors=(), path: str | None = None) -> DataFrame:
+    """Run the enrichment steps over raw ad events, conform them, and publish them per day when ``path`` is given.
+
+    ``processors`` are extra DataFrame-to-DataFrame steps applied in order
+    with ``DataFrame.transform``.
+    """
+    out = stored_ad_table(raw, ip_ranges)
+    for step in processors:
+        out = out.transform(step)
+    out = conform_ad_log(out)
+    if path is not None:
+        publish_daily(with_day(out).filter(F.col("dt").isNotNull()), path)
+    return out
+
+
 # ---------------------------------------------------------------- reports
 
 def region_report(ads: DataFrame, extra_keys: list[str] | None = None) -> DataFrame:
@@ -138,6 +172,11 @@ def publish_daily(df: DataFrame, path: str, day_col: str = "dt") -> None:
        .partitionBy(day_col).parquet(path))
 
 
+def run_daily_reports(ads: DataFrame, path: str) -> None:
+    """Compute every day's region and funnel report and publish each day, replacing only that day."""
+    publish_daily(daily_reports(ads), path)
+
+
 def read_published_day(spark: SparkSession, path: str, day, day_col: str = "dt") -> DataFrame | None:
     """One published day's report, or ``None`` when that day was never published."""
     from pyspark.errors import AnalysisException
@@ -351,8 +390,8 @@ def ad_dictionary_load_job(spark: SparkSession, root: str) -> DataFrame:
 _STORED_AD_SQL = """
 one AS (
   SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY iseffective DESC NULLS LAST,
-             isbilling DESC NULLS LAST, isbid DESC NULLS LAST, iswin DESC NULLS LAST) AS rn
+    SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY """ + ", ".join(
+        f"{c} DESC NULLS LAST" for c in _COPY_ORDER + [c for c in AD_LOG_COLUMNS if c != "uuid" and c not in _COPY_ORDER]) + """) AS rn
     FROM ad_log) WHERE rn = 1
 ), num AS (
   SELECT *, CASE WHEN regexp_full_match(ip, '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}')

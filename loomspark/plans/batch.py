@@ -99,13 +99,14 @@ def balance_ranks_job(spark: SparkSession, root: str) -> DataFrame:
 
 def order_line_window_stats_job(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table(spark, root, "lineitem").select("l_orderkey", "l_linenumber", "l_extendedprice")
-    return relational.window_aggregates(lines, ["l_orderkey"], ["l_linenumber"], "l_extendedprice")
+    return relational.window_aggregates(lines, ["l_orderkey"], [F.col("l_linenumber").asc_nulls_last()],
+                                        "l_extendedprice")
 
 
 def order_line_neighbours_job(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table(spark, root, "lineitem").select("l_orderkey", "l_linenumber", "l_extendedprice")
     return relational.window_neighbours(lines, ["l_orderkey"],
-                                        [F.col("l_linenumber").asc(), F.col("l_extendedprice").asc_nulls_last()],
+                                        [F.col("l_linenumber").asc_nulls_last(), F.col("l_extendedprice").asc_nulls_last()],
                                         "l_extendedprice")
 
 
@@ -118,7 +119,8 @@ def first_order_per_customer_job(spark: SparkSession, root: str) -> DataFrame:
 def top_order_lines_job(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql import Window
     lines = read_table(spark, root, "lineitem").select("l_orderkey", "l_linenumber", "l_extendedprice")
-    w = Window.partitionBy("l_orderkey").orderBy(F.col("l_extendedprice").desc_nulls_last(), F.col("l_linenumber"))
+    w = Window.partitionBy("l_orderkey").orderBy(F.col("l_extendedprice").desc_nulls_last(),
+                                                 F.col("l_linenumber").asc_nulls_last())
     return lines.withColumn("rn", F.row_number().over(w).cast("int")) \
         .select("l_orderkey", "rn", "l_linenumber", "l_extendedprice", (F.col("rn") == 1).alias("is_top"))
 
@@ -140,7 +142,8 @@ QUANTITY_THRESHOLD = 15
 def quantity_split_job(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table(spark, root, "lineitem").select("l_orderkey", "l_linenumber", "l_quantity")
     split = relational.split_by_threshold(lines, "l_quantity", QUANTITY_THRESHOLD)
-    order = [F.col("l_quantity").asc_nulls_first(), F.col("l_orderkey").asc(), F.col("l_linenumber").asc()]
+    order = [F.col("l_quantity").asc_nulls_last(), F.col("l_orderkey").asc_nulls_last(),
+             F.col("l_linenumber").asc_nulls_last()]
     return ranking.positions_within(split, ["bucket"], order, "pos") \
         .select(F.col("bucket").cast("int").alias("bucket"), "pos", "l_orderkey", "l_linenumber", "l_quantity")
 
@@ -245,7 +248,7 @@ SELECT row_number() OVER (ORDER BY p_brand NULLS LAST, p_size NULLS LAST, p_part
 """
 
 QUANTITY_SPLIT_SQL = """
-SELECT bucket, row_number() OVER (PARTITION BY bucket ORDER BY l_quantity NULLS FIRST, l_orderkey, l_linenumber) AS pos,
+SELECT bucket, row_number() OVER (PARTITION BY bucket ORDER BY l_quantity, l_orderkey, l_linenumber) AS pos,
        l_orderkey, l_linenumber, l_quantity
 FROM (SELECT *, CASE WHEN l_quantity > 15 THEN 0 ELSE 1 END AS bucket FROM lineitem)
 """

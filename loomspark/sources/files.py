@@ -34,20 +34,27 @@ def read_whole_files(spark: SparkSession, path: str, glob: str | None = None) ->
 
 
 def compact_small_files(spark: SparkSession, src: str, dst: str, files_per_output: int = 10_000,
-                        glob: str | None = None, relative_to: str | None = None) -> None:
+                        relative_to: str | None = None, min_partitions: int | None = None) -> None:
     """Pack many small files into (path, bytes, size) records in a few large Parquet files.
 
-    The number of outputs grows with the number of inputs, so each output file
-    holds about ``files_per_output`` records.  Paths are stored relative to
-    ``relative_to`` when given, so the packed table does not depend on where
-    the inputs lived.
+    DataFrame file sources skip zero-length files, which would lose empty
+    files from the pack, so the files are read with ``binaryFiles``, which
+    returns every file as one record; reading is spread over the cluster in
+    combined splits.  Each reading task writes its records straight out, at
+    most ``files_per_output`` per file, so there is no extra pass or shuffle.
+    Paths are stored relative to ``relative_to`` when given.
     """
-    files = read_whole_files(spark, src, glob)
-    if relative_to is not None:
-        prefix = relative_to.rstrip("/") + "/"
-        files = files.withColumn("path", F.substring_index(F.col("path"), prefix, -1))
-    n = max(1, -(-files.count() // files_per_output))
-    files.repartition(n).write.mode("overwrite").parquet(dst)
+    prefix = None if relative_to is None else relative_to.rstrip("/") + "/"
+
+    def to_record(item):
+        path, content = item
+        if prefix is not None and prefix in path:
+            path = path.split(prefix, 1)[1]
+        return path, bytes(content), len(content)
+
+    rdd = spark.sparkContext.binaryFiles(src, min_partitions or spark.sparkContext.defaultParallelism)
+    files = spark.createDataFrame(rdd.map(to_record), "path string, content binary, size bigint")
+    files.write.mode("overwrite").option("maxRecordsPerFile", files_per_output).parquet(dst)
 
 
 def read_packed_files(spark: SparkSession, path: str) -> DataFrame:

@@ -14,16 +14,21 @@ def tokens(text: Column, sep: str = " ") -> Column:
     return F.filter(F.split(text, "\\Q" + sep + "\\E", -1), lambda t: t != "")
 
 
+def _exploded_tokens(df: DataFrame, text_col: str, sep: str, keep: list[str]) -> DataFrame:
+    """One row per non-empty token; the empty-token filter runs after the explode, inside generated code."""
+    return df.select(*keep, F.explode(F.split(F.col(text_col), "\\Q" + sep + "\\E", -1)).alias("word")) \
+        .filter(F.col("word") != "")
+
+
 def word_count(df: DataFrame, text_col: str, sep: str = " ") -> DataFrame:
     """Occurrences of each token across all rows (partial counts per task before the shuffle)."""
-    return df.select(F.explode(tokens(F.col(text_col), sep)).alias("word")).groupBy("word") \
-        .agg(F.count(F.lit(1)).alias("count"))
+    return _exploded_tokens(df, text_col, sep, []).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 def inverted_index(df: DataFrame, doc_col: str, text_col: str, sep: str = " ") -> DataFrame:
     """Occurrences of each token in each document."""
-    return df.select(F.col(doc_col), F.explode(tokens(F.col(text_col), sep)).alias("word")) \
-        .groupBy("word", doc_col).agg(F.count(F.lit(1)).alias("occurrences"))
+    return _exploded_tokens(df, text_col, sep, [doc_col]).groupBy("word", doc_col) \
+        .agg(F.count(F.lit(1)).alias("occurrences"))
 
 
 def reduce_all(df: DataFrame, aggs: list[Column]) -> DataFrame:

@@ -59,3 +59,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used where one expensive intermediate feeds several branches of a plan;
+    the copy survives lost executors, unlike a local checkpoint.
+    """
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)

@@ -354,7 +354,16 @@ def ad_funnel_rates_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_ad_reports_job(spark: SparkSession, root: str) -> DataFrame:
-    return daily_reports(_stored(spark, root)).select("dt", "region", "city", "events", *FUNNEL_COLUMNS)
+    """ETL publishes the stored table per day; each present day's reports are published, replacing that day.
+
+    Days whose stored folder is absent simply have no partition to read, so
+    they produce no report and never disturb another day's.
+    """
+    from loomspark.session import fresh_path
+    stored_path, reports_path = fresh_path(spark, "ads-stored"), fresh_path(spark, "ads-reports")
+    ad_etl(read_table(spark, root, "ad_log"), read_table(spark, root, "ip_ranges"), path=stored_path)
+    run_daily_reports(spark.read.parquet(stored_path), reports_path)
+    return spark.read.parquet(reports_path).select("dt", "region", "city", "events", *FUNNEL_COLUMNS)
 
 
 def area_dimension_build_job(spark: SparkSession, root: str) -> DataFrame:
@@ -362,8 +371,12 @@ def area_dimension_build_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def area_dimension_extend_job(spark: SparkSession, root: str) -> DataFrame:
-    return extend_area_dimension(read_table(spark, root, "area_dim"), _stored(spark, root),
-                                 read_table(spark, root, "geocode_replies"))
+    """The upserted area dimension, written as the new stored table and read back."""
+    from loomspark.session import fresh_path
+    path = fresh_path(spark, "area-dim")
+    extend_area_dimension(read_table(spark, root, "area_dim"), _stored(spark, root),
+                          read_table(spark, root, "geocode_replies")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def audience_tags_job(spark: SparkSession, root: str) -> DataFrame:
@@ -380,7 +393,10 @@ def region_hierarchy_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ad_dictionary_load_job(spark: SparkSession, root: str) -> DataFrame:
-    pairs, _ = parse_dictionary(read_table(spark, root, "ad_dicts"))
+    """Parsed dictionary pairs; lines without a separator are written to a rejects folder."""
+    from loomspark.session import fresh_path
+    pairs, rejects = parse_dictionary(read_table(spark, root, "ad_dicts"))
+    rejects.write.parquet(fresh_path(spark, "dictionary-rejects"))
     return pairs
 
 

@@ -144,8 +144,13 @@ def quantity_split_job(spark: SparkSession, root: str) -> DataFrame:
     split = relational.split_by_threshold(lines, "l_quantity", QUANTITY_THRESHOLD)
     order = [F.col("l_quantity").asc_nulls_last(), F.col("l_orderkey").asc_nulls_last(),
              F.col("l_linenumber").asc_nulls_last()]
-    return ranking.positions_within(split, ["bucket"], order, "pos") \
+    out = ranking.positions_within(split, ["bucket"], order, "pos") \
         .select(F.col("bucket").cast("int").alias("bucket"), "pos", "l_orderkey", "l_linenumber", "l_quantity")
+    from loomspark.session import fresh_path
+    path = fresh_path(spark, "quantity-split")
+    write_quantity_split(out, path)
+    return spark.read.parquet(path).select(F.col("bucket").cast("int").alias("bucket"), "pos", "l_orderkey",
+                                           "l_linenumber", "l_quantity")
 
 
 def write_quantity_split(df: DataFrame, path: str) -> None:

@@ -173,7 +173,12 @@ def approx_daily_ips_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def link_stats_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
-    return link_stats_snapshots(_parsed(spark, root))
+    """Snapshots published with their expiry (one folder per expiry day) and read back."""
+    from loomspark.session import fresh_path
+    path = fresh_path(spark, "snapshots")
+    link_stats_snapshots(_parsed(spark, root)).withColumn("expires_day", F.to_date("expires_at")) \
+        .write.partitionBy("expires_day").parquet(path)
+    return spark.read.parquet(path).select("hour", "server_addr", "requests", "snapshot", "expires_at")
 
 
 def ip_hits_3s_job(spark: SparkSession, root: str) -> DataFrame:

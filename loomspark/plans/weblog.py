@@ -232,9 +232,14 @@ def request_blacklist_flag_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_routing_job(spark: SparkSession, root: str) -> DataFrame:
+    """Routed requests written to one folder per topic, read back from those folders."""
+    from loomspark.session import fresh_path
     log, mr = _tables(spark, root)
     rules = MatchRules.load(mr)
-    return route(classify(keep_unfiltered(well_formed_requests(log), rules), rules)).select(*KEY, "topic", "flight_type")
+    routed = route(classify(keep_unfiltered(well_formed_requests(log), rules), rules)).select(*KEY, "topic", "flight_type")
+    path = fresh_path(spark, "routed")
+    write_by_topic(routed, path)
+    return spark.read.parquet(path).select(*KEY, "topic", "flight_type")
 
 
 def _routed_with_rule(spark: SparkSession, root: str):

@@ -80,7 +80,8 @@ def ad_etl(raw: DataFrame, ip_ranges: DataFrame, processors=(), path: str | None
         out = out.transform(step)
     out = conform_ad_log(out)
     if path is not None:
-        publish_daily(with_day(out).filter(F.col("dt").isNotNull()), path)
+        # Events without a parsable request date land in the default partition, so none is lost.
+        publish_daily(with_day(out), path)
     return out
 
 
@@ -338,7 +339,15 @@ def region_hierarchy(ip_ranges: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a table folder
 
 def _stored(spark: SparkSession, root: str) -> DataFrame:
-    return stored_ad_table(read_table(spark, root, "ad_log"), read_table(spark, root, "ip_ranges"))
+    """The stored ad table: the ETL publishes it once, and reports read it back.
+
+    Reading the published Parquet lets every report scan only the columns it
+    uses; only the ETL carries the full event width through its shuffle.
+    """
+    from loomspark.session import fresh_path
+    path = fresh_path(spark, "ads-stored")
+    ad_etl(read_table(spark, root, "ad_log"), read_table(spark, root, "ip_ranges"), path=path)
+    return spark.read.parquet(path)
 
 
 def ad_region_report_job(spark: SparkSession, root: str) -> DataFrame:
@@ -360,9 +369,8 @@ def daily_ad_reports_job(spark: SparkSession, root: str) -> DataFrame:
     they produce no report and never disturb another day's.
     """
     from loomspark.session import fresh_path
-    stored_path, reports_path = fresh_path(spark, "ads-stored"), fresh_path(spark, "ads-reports")
-    ad_etl(read_table(spark, root, "ad_log"), read_table(spark, root, "ip_ranges"), path=stored_path)
-    run_daily_reports(spark.read.parquet(stored_path), reports_path)
+    reports_path = fresh_path(spark, "ads-reports")
+    run_daily_reports(_stored(spark, root), reports_path)
     return spark.read.parquet(reports_path).select("dt", "region", "city", "events", *FUNNEL_COLUMNS)
 
 

@@ -97,7 +97,8 @@ def approx_daily_ips(parsed: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def link_stats_snapshots(parsed: DataFrame, ttl_seconds: int = 86400) -> DataFrame:
     """Hourly per-server request counts as JSON snapshots that expire a day after their hour ends."""
-    hourly = parsed.groupBy(F.date_trunc("hour", "received_at").alias("hour"), "server_addr") \
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600)
+    hourly = parsed.groupBy(hour.alias("hour"), "server_addr") \
         .agg(F.count(F.lit(1)).alias("requests"))
     return hourly.select(
         "hour", "server_addr", "requests",
@@ -135,7 +136,8 @@ def merged_positions(request_log: DataFrame, query_records: DataFrame) -> DataFr
 
 def write_requests_json(parsed: DataFrame, path: str) -> None:
     """Parsed requests as JSON lines, one folder per (server, local day), replacing the target."""
-    day = F.to_date(F.from_utc_timestamp("event_time", "+08:00"))
+    # The calendar day at UTC+8, computed from epoch seconds so the session time zone does not matter.
+    day = F.date_from_unix_date(F.floor((F.unix_seconds("event_time") + 8 * 3600) / 86400).cast("int"))
     parsed.select("kafka_partition", "kafka_offset", "server_addr", day.alias("day"), "request") \
         .write.mode("overwrite").partitionBy("server_addr", "day").json(path)
 

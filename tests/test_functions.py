@@ -171,3 +171,21 @@ def test_url_decoding_agrees_with_python(spark):
     # Made-up form values for the test.
     for raw in ["a%20b", "a+b", "%E4%B8%AD", "plain"]:
         assert _one(spark, raw, F.try_url_decode) == urllib.parse.unquote_plus(raw)
+
+
+def test_masking_leaves_numbers_only_inside_digests(spark, data_root):
+    """After one pass, any number-shaped run left is part of a 32-character digest the pass wrote."""
+    import os
+    from loomspark.sources.tables import read_table
+    parsed = rq.well_formed_requests(read_table(spark, os.path.join(data_root, "sf0.01"), "request_log"))
+    cols = ("request", "request_body", "http_cookie")
+    masked = parsed.select(*[rq.mask_sensitive(F.col(c)).alias(c) for c in cols]).collect()
+    digests = re.compile("[0-9A-F]{32}")
+    for row in masked:
+        for c in cols:
+            text = row[c] or ""
+            spans = [m.span() for m in digests.finditer(text)]
+            for m in _SENSITIVE.finditer(text):
+                assert any(a <= m.start() and m.end() <= b for a, b in spans), (c, text[max(0, m.start() - 40):m.end() + 40])
+    before = parsed.filter(F.col("request_body").rlike("1[3-9][0-9]{9}")).count()
+    assert before > 0

@@ -31,9 +31,6 @@ BOOKING_PATHS = {
 }
 BOOKING_LISTS = {"psg_last", "psg_first", "psg_type", "id_type", "id_card"}
 
-BEHAVIOR_IDS = {"Query": 0, "Book": 1}
-
-
 @dataclass(frozen=True)
 class ParseRule:
     rule_id: int

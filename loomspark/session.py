@@ -28,6 +28,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Skip capturing a Python call site for every column operation; jobs build large expressions.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.driver.memory", os.environ.get("LOOMSPARK_DRIVER_MEMORY", "8g"))
     )
     for key, value in (extra or {}).items():

@@ -205,18 +205,7 @@ def request_json_export_job(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-# Well-formed, de-duplicated raw requests with their fields, as DuckDB SQL.
-PARSED_REQUESTS_SQL = """
-msg AS (
-  SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, received_at,
-         string_split(line, '#CS#') AS f
-  FROM request_log
-), parsed AS (
-  SELECT kafka_partition, kafka_offset, received_at, f[2] AS request, f[7] AS remote_addr, f[9] AS time_iso,
-         f[10] AS server_addr, f[11] AS http_cookie,
-         try_strptime(f[9], '%Y-%m-%dT%H:%M:%S%z') AS event_time
-  FROM msg WHERE len(f) = 12 AND regexp_full_match(trim(f[12]), '[+-]?[0-9]+')
-)"""
+from loomspark.plans.weblog import PARSED_REQUESTS_SQL
 
 DAILY_TRAFFIC_SQL = "WITH " + PARSED_REQUESTS_SQL + """, dated AS (
   SELECT CAST(substr(time_iso, 1, 10) AS DATE) AS day, event_time, remote_addr,

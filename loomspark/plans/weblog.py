@@ -334,3 +334,68 @@ def top_client_ips_job(spark: SparkSession, root: str) -> DataFrame:
     parsed = well_formed_requests(read_table(spark, root, "request_log"))
     counts = parsed.filter(F.col("remote_addr") != "").groupBy("remote_addr").agg(F.count(F.lit(1)).alias("hits"))
     return top_k(counts, [F.col("hits").desc(), F.col("remote_addr").asc()], 5).select("rank", "remote_addr", "hits")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+# Well-formed, de-duplicated raw requests with their fields, as DuckDB SQL.
+PARSED_REQUESTS_SQL = """
+msg AS (
+  SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, received_at,
+         string_split(line, '#CS#') AS f
+  FROM request_log
+), parsed AS (
+  SELECT kafka_partition, kafka_offset, received_at, f[2] AS request, f[7] AS remote_addr, f[9] AS time_iso,
+         f[10] AS server_addr, f[11] AS http_cookie,
+         try_strptime(f[9], '%Y-%m-%dT%H:%M:%S%z') AS event_time
+  FROM msg WHERE len(f) = 12 AND regexp_full_match(trim(f[12]), '[+-]?[0-9]+')
+)"""
+
+
+_IP_NUM_SQL = """CASE WHEN regexp_full_match(remote_addr, '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}')
+       AND list_max(list_transform(string_split(remote_addr, '.'), lambda x: CAST(x AS INTEGER))) <= 255
+  THEN CAST(string_split(remote_addr, '.')[1] AS BIGINT) * 16777216
+     + CAST(string_split(remote_addr, '.')[2] AS BIGINT) * 65536
+     + CAST(string_split(remote_addr, '.')[3] AS BIGINT) * 256 + CAST(string_split(remote_addr, '.')[4] AS BIGINT) END"""
+
+IP_RANGE_LOOKUP_SQL = "WITH " + PARSED_REQUESTS_SQL + """, ips AS (
+  SELECT DISTINCT remote_addr, """ + _IP_NUM_SQL + """ AS ip_num FROM parsed
+)
+SELECT ips.remote_addr, ips.ip_num, r.range_id, r.region, r.city
+FROM ips LEFT JOIN ip_ranges r ON ips.ip_num BETWEEN r.start_num AND r.end_num
+"""
+
+HITS_BY_LOCATION_SQL = "WITH " + PARSED_REQUESTS_SQL + """, placed AS (
+  SELECT r.longitude, r.latitude FROM parsed p
+  JOIN ip_ranges r ON (""" + _IP_NUM_SQL.replace("remote_addr", "p.remote_addr") + """) BETWEEN r.start_num AND r.end_num
+  WHERE r.longitude IS NOT NULL AND r.latitude IS NOT NULL
+), hits AS (SELECT longitude, latitude, count(*) AS hits FROM placed GROUP BY 1, 2)
+SELECT longitude, latitude, hits,
+       CAST(row_number() OVER (ORDER BY hits DESC, longitude, latitude) AS INTEGER) AS rank FROM hits
+"""
+
+PAGE_VIEWS_SQL = """
+SELECT count(*) AS views FROM (SELECT DISTINCT kafka_partition, kafka_offset FROM request_log)
+"""
+
+UNIQUE_VISITOR_IPS_SQL = "WITH " + PARSED_REQUESTS_SQL + """
+SELECT count(DISTINCT remote_addr) AS ips FROM parsed WHERE remote_addr <> ''
+"""
+
+TOP_CLIENT_IPS_SQL = "WITH " + PARSED_REQUESTS_SQL + """, c AS (
+  SELECT remote_addr, count(*) AS hits FROM parsed WHERE remote_addr <> '' GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY hits DESC, remote_addr) AS INTEGER) AS rank, remote_addr, hits
+FROM c ORDER BY hits DESC, remote_addr LIMIT 5
+"""
+
+REQUEST_REJECTS_SQL = """
+WITH msg AS (
+  SELECT DISTINCT ON (kafka_partition, kafka_offset) kafka_partition, kafka_offset, line,
+         string_split(line, '#CS#') AS f
+  FROM request_log
+)
+SELECT kafka_partition, kafka_offset, line,
+       CASE WHEN len(f) <> 12 THEN 'field_count' ELSE 'connections' END AS reason
+FROM msg WHERE len(f) <> 12 OR NOT regexp_full_match(trim(f[12]), '[+-]?[0-9]+')
+"""

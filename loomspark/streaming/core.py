@@ -23,8 +23,10 @@ def file_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigg
 
 
 def kafka_stream(spark: SparkSession, servers: str, topics: str, max_offsets_per_trigger: int | None = None,
-                 starting_offsets: str = "earliest") -> DataFrame:
-    """Messages of Kafka topics as (kafka_partition, kafka_offset, received_at, line).
+                 starting_offsets: str = "earliest", value_col: str = "line") -> DataFrame:
+    """Messages of Kafka topics as (kafka_partition, kafka_offset, received_at, ``value_col``).
+
+    ``value_col`` is ``line`` for the raw request topic and ``record`` for processed records.
 
     Needs the Kafka connector on the classpath; offsets are tracked in the
     query's checkpoint, so a restart resumes where the last batch ended.
@@ -34,7 +36,7 @@ def kafka_stream(spark: SparkSession, servers: str, topics: str, max_offsets_per
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
     return reader.load().select(F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
-                                F.col("timestamp").alias("received_at"), F.col("value").cast("string").alias("line"))
+                                F.col("timestamp").alias("received_at"), F.col("value").cast("string").alias(value_col))
 
 
 def socket_stream(spark: SparkSession, host: str, port: int) -> DataFrame:

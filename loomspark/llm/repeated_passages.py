@@ -50,15 +50,21 @@ def _flat(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def remove_repeated_passages(documents: DataFrame, window: int = 13, id_col: str = "doc_id",
-                             text_col: str = "text") -> DataFrame:
+                             text_col: str = "text", keep_layout: bool = False) -> DataFrame:
     """Cut every word covered by a ``window``-word passage that also starts in a document with a smaller id.
 
-    Passages are judged on the input texts, whatever is cut from them.  Returns one row per input
-    row: ``id_col``, ``n_words``, ``n_removed`` and ``kept_text``, the words left joined by one space.
+    Passages are judged on the input texts, whatever is cut from them.  Returns the input rows without
+    ``text_col``, and with ``n_words``, ``n_removed`` and ``kept_text``, the words left joined by one
+    space; these replace input columns of the same names.  With ``keep_layout`` a text that loses nothing stays as it was.
     A null text has no words and gives an empty ``kept_text``.  A row without an id comes after all
     others.  Rows that share an id do not cut each other.
     """
-    source = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    added = ["n_words", "n_removed", "kept_text"]
+    others = [c for c in documents.columns if c not in (id_col, text_col, *added)]
+    source = documents.select(
+        F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
+        F.struct(F.lit(0).alias("_"), *[F.col(f"`{c}`") for c in others]).alias("others"))
+    others_type = source.schema["others"].dataType
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-size // BLOCK_BYTES))
     source = source.withColumn("block", F.pmod(F.xxhash64("id", F.octet_length("text")), F.lit(blocks)).cast("int"))
@@ -90,8 +96,8 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, id_col: str
 
     def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
         if not len(texts):
-            return pa.table({"id": pa.array([], pa.int64()), "n_words": pa.array([], pa.int64()),
-                             "n_removed": pa.array([], pa.int64()), "kept_text": pa.array([], pa.string())})
+            return pa.table({"id": texts["id"], "others": texts["others"], "n_words": texts["id"],
+                             "n_removed": texts["id"], "kept_text": texts["text"]})
         rows, starts, hashes, ids = windows_of(texts)
         own = ids[rows[starts]]
         distinct, smallest, place = _first_ids(hashes, own)
@@ -108,19 +114,23 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, id_col: str
         bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
         texts_kept, counts = [], np.diff(bounds)
         removed = np.diff(np.append(0, np.cumsum(~kept))[bounds])
-        for text, first, last in zip(texts["text"].to_pylist(), bounds[:-1], bounds[1:]):
+        for text, lost, first, last in zip(texts["text"].to_pylist(), removed, bounds[:-1], bounds[1:]):
+            if keep_layout and text and not lost:
+                texts_kept.append(text)
+                continue
             words = text.encode().split() if text else []
             texts_kept.append(b" ".join(compress(words, kept[first:last])).decode())
-        return pa.table({"id": texts["id"], "n_words": counts, "n_removed": removed,
+        return pa.table({"id": texts["id"], "others": texts["others"], "n_words": counts, "n_removed": removed,
                          "kept_text": pa.array(texts_kept, pa.string())})
 
     sent = source.groupBy("block").applyInArrow(send, "share int, block int, hashes array<long>, ids array<long>")
     found = sent.groupBy("share").applyInArrow(look_up, "block int, hashes array<long>, ids array<long>")
-    return source.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
-        cut, "id long, n_words long, n_removed long, kept_text string").withColumnRenamed("id", id_col)
+    cleaned = source.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
+        cut, f"id long, others {others_type.simpleString()}, n_words long, n_removed long, kept_text string")
+    return cleaned.select(F.col("id").alias(id_col), *[F.col("others")[c].alias(c) for c in others], *added)
 
 
 def repeated_passages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its word counts and a digest of the words left after cutting 13-word repeats."""
-    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

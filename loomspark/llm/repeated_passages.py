@@ -26,6 +26,11 @@ def _ids(column: pa.ChunkedArray) -> np.ndarray:
     return column.fill_null(LAST_ID).to_numpy()
 
 
+def _nullable(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    """A struct column whose fields may all be null, as Spark expects results to be."""
+    return column.cast(pa.struct([field.with_nullable(True) for field in column.type]))
+
+
 def _first_ids(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct hashes, the smallest id of each, and each row's place among them."""
     distinct, place = np.unique(hashes, return_inverse=True)
@@ -96,7 +101,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, id_col: str
 
     def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
         if not len(texts):
-            return pa.table({"id": texts["id"], "others": texts["others"], "n_words": texts["id"],
+            return pa.table({"id": texts["id"], "others": _nullable(texts["others"]), "n_words": texts["id"],
                              "n_removed": texts["id"], "kept_text": texts["text"]})
         rows, starts, hashes, ids = windows_of(texts)
         own = ids[rows[starts]]
@@ -120,7 +125,7 @@ def remove_repeated_passages(documents: DataFrame, window: int = 13, id_col: str
                 continue
             words = text.encode().split() if text else []
             texts_kept.append(b" ".join(compress(words, kept[first:last])).decode())
-        return pa.table({"id": texts["id"], "others": texts["others"], "n_words": counts, "n_removed": removed,
+        return pa.table({"id": texts["id"], "others": _nullable(texts["others"]), "n_words": counts, "n_removed": removed,
                          "kept_text": pa.array(texts_kept, pa.string())})
 
     sent = source.groupBy("block").applyInArrow(send, "share int, block int, hashes array<long>, ids array<long>")

@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomspark.session import reliable_checkpoint
+
+#: ``monotonically_increasing_id`` holds the partition number above this many bits of row number.
+PARTITION_SHIFT = 33
+
 
 def _order_cols(order: list) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
@@ -14,22 +19,27 @@ def global_positions(df: DataFrame, order: list, name: str = "pos") -> DataFrame
     """Adds the 1-based position of each row in ``order``.
 
     A window with no partition key would pull every row into one task.  Instead
-    the rows are range-partitioned and sorted on the order keys, each partition
-    numbers its own rows, and a per-partition row count (one small row per
-    partition) gives the offset to add.  ``order`` must be a total order for the
-    positions to be deterministic.
+    the rows are range-partitioned and sorted on the order keys, and each takes
+    its partition and its place there in the same pass.  That result is written
+    once to the shared checkpoint folder: range boundaries come from a sample and
+    may differ when a plan runs again, so the partition sizes that give the
+    offsets must be counted on the same copy.  ``order`` must be a total order
+    for the positions to be deterministic.
     """
     keys = _order_cols(order)
-    ranged = df.repartitionByRange(*keys).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*keys)))
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    placed = reliable_checkpoint(
+        df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_row", F.monotonically_increasing_id()))
+    partition = F.shiftright("_row", PARTITION_SHIFT)
+    sizes = placed.groupBy(partition.alias("_pid")).agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_pid",
         F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"),
     )
-    out = local.join(F.broadcast(offsets), "_pid", "inner")
-    return out.withColumn(name, (F.col("_local") + F.col("_offset")).cast("bigint")).drop("_pid", "_local", "_offset")
+    place = F.col("_row").bitwiseAND(F.lit((1 << PARTITION_SHIFT) - 1)) + 1
+    # One row per partition, so its size is bounded by the number of tasks.
+    out = placed.withColumn("_pid", partition).join(F.broadcast(offsets), "_pid")
+    return out.withColumn(name, (place + F.col("_offset")).cast("bigint")).drop("_pid", "_row", "_offset")
 
 
 def positions_within(df: DataFrame, group_cols: list[str], order: list, name: str = "pos") -> DataFrame:

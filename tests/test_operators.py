@@ -106,3 +106,13 @@ def test_word_count_drops_empty_tokens(spark):
     df = spark.createDataFrame([("a  b a",), ("b\tc a",)], "text string")
     got = {r.word: r["count"] for r in relational.word_count(df, "text").collect()}
     assert got == {"a": 3, "b": 1, "b\tc": 1}
+
+
+def test_global_positions_keep_every_row_of_a_large_input(spark):
+    """Columns outside the sort keys and many rows: each row comes back once, ranked 1 to N."""
+    count = 2_000_000
+    rows = spark.range(count).select(
+        (F.xxhash64("id") % 1000).alias("value"), "id", F.rand(5).alias("payload"), F.lit("x").alias("extra"))
+    ranked = ranking.global_positions(rows, [F.col("value").desc(), F.col("id")], "pos")
+    found = ranked.agg(F.count("*"), F.countDistinct("id"), F.countDistinct("pos"), F.min("pos"), F.max("pos")).first()
+    assert tuple(found) == (count, count, count, 1, count)

@@ -177,7 +177,7 @@ def fit_span_model(documents: DataFrame, text_col: str = "text", sample_rows: in
     chosen = documents.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < share).select(_safe(text_col).alias("text"))
     spans = chosen.select(F.explode(_bind(F.col("text"), _proposals)).alias("span")).select(
         "span.item.*", (F.pmod(F.xxhash64("span"), F.lit(4)) == 0).alias("aside"))
-    spans = reliable_checkpoint(spans.coalesce(2))
+    spans = reliable_checkpoint(spans.repartition(2))
     counts = {r["label"]: r["n"] for r in spans.where("not aside").groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(counts) < 2:
         return None

@@ -168,15 +168,16 @@ def fit_span_model(documents: DataFrame, text_col: str = "text", sample_rows: in
                    precision: float = 0.95) -> SpanModel | None:
     """Fit the trees on the proposed spans of about ``sample_rows`` documents, and calibrate the threshold.
 
-    A quarter of the spans is set aside; the threshold is the lowest score at which the spans chosen from it
+    The spans of a quarter of the documents are set aside; the threshold is the lowest score at which the spans chosen from it
     reach ``precision``.  Returns a condition on a struct of features, or None if the
     sample holds no personal or no other spans, or no threshold will do.
     """
     rows = documents.count()
     share = int(1e6 * min(1, sample_rows / max(1, rows)))
     chosen = documents.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < share).select(_safe(text_col).alias("text"))
-    spans = chosen.select(F.explode(_bind(F.col("text"), _proposals)).alias("span")).select(
-        "span.item.*", (F.pmod(F.xxhash64("span"), F.lit(4)) == 0).alias("aside"))
+    aside = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
+    spans = chosen.select(aside.alias("aside"), F.explode(_bind(F.col("text"), _proposals)).alias("span")).select(
+        "span.item.*", "aside")
     spans = reliable_checkpoint(spans.repartition(2))
     counts = {r["label"]: r["n"] for r in spans.where("not aside").groupBy("label").agg(F.count("*").alias("n")).collect()}
     if len(counts) < 2:

@@ -77,16 +77,26 @@ def matching_rule_id(rules: list[ParseRule], behavior: Column, method: Column, r
 
 # ---------------------------------------------------------------- document access
 
+#: Element put around a body to check it, and the private-use character that stands in empty nodes.
+WRAPPER = "whole-request-body"
+EMPTY_NODE = "\ue000"
+
+
 def xml_ok(body: Column) -> Column:
     """Whether ``body`` is one well-formed XML document.
 
     XPath functions fail the whole job on malformed input, so they only run on
-    bodies a permissive XML parse accepts and that end at the root's closing tag.
+    bodies a permissive XML parse accepts.  That parse stops at the end of the first
+    element; inside an outer element it covers the whole body, and a second root or text
+    beside the root can be counted.
     """
-    parsed = F.from_xml(body, "x string, _bad string",
+    inside = F.regexp_replace(body, r"^\s*<\?xml[^>]*\?>", "")
+    wrapped = F.concat(F.lit(f"<{WRAPPER}>"), inside, F.lit(f"</{WRAPPER}>"))
+    parsed = F.from_xml(wrapped, "x string, _bad string",
                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_bad"})
-    return body.isNotNull() & F.rtrim(body).endswith(">") & parsed["_bad"].isNull() \
-        & F.rtrim(body).rlike("</[A-Za-z_][^<>]*>$")
+    one_root = F.lit(f"count(/{WRAPPER}/*) = 1 and not(/{WRAPPER}/text()[normalize-space()])")
+    whole = body.isNotNull() & ~body.contains(WRAPPER) & parsed["_bad"].isNull()
+    return F.when(whole, F.xpath_boolean(wrapped, one_root)).otherwise(False)
 
 
 def xml_text(body: Column, path: str, ok: Column) -> Column:
@@ -95,8 +105,14 @@ def xml_text(body: Column, path: str, ok: Column) -> Column:
 
 
 def xml_texts(body: Column, path: str, ok: Column) -> Column:
-    """Texts of all nodes at ``path`` in document order; null when absent or the body is not XML."""
-    return F.when(ok & F.xpath_boolean(body, F.lit(path)), F.xpath(body, F.lit(path + "/text()")))
+    """Texts of all nodes at ``path`` in document order; null when absent or the body is not XML.
+
+    An empty node gives an empty text, so lists of the same parent keep their positions.
+    """
+    tag = path.rsplit("/", 1)[-1]
+    filled = F.regexp_replace(body, rf"<{tag}(?:\s[^<>]*)?(?:/>|></{tag}>)", f"<{tag}>{EMPTY_NODE}</{tag}>")
+    texts = F.transform(F.xpath(filled, F.lit(path + "/text()")), lambda text: F.replace(text, F.lit(EMPTY_NODE), F.lit("")))
+    return F.when(ok & F.xpath_boolean(body, F.lit(path)), texts)
 
 
 def json_value(doc: Column, path: str) -> Column:

@@ -29,23 +29,27 @@ CLASS_ORDER = [
 
 @dataclass(frozen=True)
 class MatchRules:
-    """The four rule sets of a match-rule table, as plain values."""
+    """The four rule sets of a match-rule table.
+
+    Patterns are plain values.  Listed addresses can be many, so they stay a table to join with.
+    """
 
     filters: tuple[str, ...]
     classes: tuple[tuple[tuple[int, int], tuple[str, ...]], ...]
     critical: tuple[str, ...]
-    blacklist: tuple[str, ...]
+    blacklist: DataFrame
 
     @staticmethod
     def load(match_rules: DataFrame) -> "MatchRules":
         rows = collect_bounded(
-            match_rules.select("rule_id", "rule_set", "expression", "flight_type",
+            match_rules.where(F.col("rule_set") != BLACKLIST).select("rule_id", "rule_set", "expression", "flight_type",
                                "operation_type", "filter_type")
         )
         rows = sorted(rows, key=lambda r: r["rule_id"])
         filters = tuple(r["expression"] for r in rows if r["rule_set"] == FILTER and r["filter_type"] == 0)
         critical = tuple(r["expression"] for r in rows if r["rule_set"] == CRITICAL)
-        blacklist = tuple(sorted({r["expression"].strip() for r in rows if r["rule_set"] == BLACKLIST}))
+        blacklist = match_rules.where(F.col("rule_set") == BLACKLIST) \
+            .select(F.trim("expression").alias("_listed")).where("_listed is not null").distinct()
         classes = tuple(
             (key, tuple(r["expression"] for r in rows
                         if r["rule_set"] == CLASSIFY and (r["flight_type"], r["operation_type"]) == key))
@@ -61,11 +65,10 @@ class MatchRules:
         """True when a critical-page rule matches the whole request line."""
         return any_whole_match(request, list(self.critical))
 
-    def is_blacklisted(self, ip: Column) -> Column:
-        """True when the IP equals a listed address exactly."""
-        if not self.blacklist:
-            return F.lit(False)
-        return ip.isin(list(self.blacklist)) & ip.isNotNull()
+    def flag_blacklisted(self, df: DataFrame, ip_col: str = "remote_addr") -> DataFrame:
+        """Adds ``blacklisted``: true when the IP equals a listed address exactly."""
+        return df.join(self.blacklist, df[ip_col] == F.col("_listed"), "left") \
+            .withColumn("blacklisted", F.col("_listed").isNotNull()).drop("_listed")
 
     def classify(self, request: Column) -> tuple[Column, Column]:
         """(flight_type, behavior) labels of the first class whose rule matches; else Other/Other."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from loomspark.functions.requests import SESSION_COOKIE, iso_local_date, request_path, well_formed_requests
 from loomspark.functions.text import first_value, key_value_pairs
 from loomspark.operators.ranking import top_n_per_group
+from loomspark.sources.files import read_as
 from loomspark.sources.tables import read_table
 
 VISIT_GAP_SECONDS = 30 * 60
@@ -178,9 +179,9 @@ def link_stats_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
     """Snapshots published with their expiry (one folder per expiry day) and read back."""
     from loomspark.session import fresh_path
     path = fresh_path(spark, "snapshots")
-    link_stats_snapshots(_parsed(spark, root)).withColumn("expires_day", F.to_date("expires_at")) \
-        .write.partitionBy("expires_day").parquet(path)
-    return spark.read.parquet(path).select("hour", "server_addr", "requests", "snapshot", "expires_at")
+    snapshots = link_stats_snapshots(_parsed(spark, root))
+    snapshots.withColumn("expires_day", F.to_date("expires_at")).write.partitionBy("expires_day").parquet(path)
+    return read_as(snapshots, path).select("hour", "server_addr", "requests", "snapshot", "expires_at")
 
 
 def ip_hits_3s_job(spark: SparkSession, root: str) -> DataFrame:

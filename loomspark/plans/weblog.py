@@ -20,6 +20,7 @@ from loomspark.functions.requests import (
 from loomspark.functions.rules import MatchRules
 from loomspark.operators.range_join import range_join
 from loomspark.operators.ranking import top_k
+from loomspark.sources.files import read_as, write_and_read
 from loomspark.sources.tables import read_table
 
 KEY = ["kafka_partition", "kafka_offset"]
@@ -72,7 +73,7 @@ def with_masking(parsed: DataFrame, cols=("request", "request_body", "http_cooki
 
 def with_blacklist_flag(parsed: DataFrame, rules: MatchRules) -> DataFrame:
     """Adds ``blacklisted``: the client IP is a listed address."""
-    return parsed.withColumn("blacklisted", rules.is_blacklisted(F.col("remote_addr")))
+    return rules.flag_blacklisted(parsed)
 
 
 def route(classified: DataFrame) -> DataFrame:
@@ -193,7 +194,9 @@ def request_stream_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def request_rejects_job(spark: SparkSession, root: str) -> DataFrame:
-    return malformed_requests(read_table(spark, root, "request_log"))
+    """Malformed messages written to a table of their own, read back from there."""
+    from loomspark.session import fresh_path
+    return write_and_read(malformed_requests(read_table(spark, root, "request_log")), fresh_path(spark, "rejects"))
 
 
 def request_link_stats_job(spark: SparkSession, root: str) -> DataFrame:
@@ -239,7 +242,7 @@ def request_routing_job(spark: SparkSession, root: str) -> DataFrame:
     routed = route(classify(keep_unfiltered(well_formed_requests(log), rules), rules)).select(*KEY, "topic", "flight_type")
     path = fresh_path(spark, "routed")
     write_by_topic(routed, path)
-    return spark.read.parquet(path).select(*KEY, "topic", "flight_type")
+    return read_as(routed, path)
 
 
 def _routed_with_rule(spark: SparkSession, root: str):

@@ -26,11 +26,27 @@ def read_json(spark: SparkSession, path: str, schema: str | None = None) -> Data
 
 
 def read_whole_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
-    """One unsplit record per file: ``path``, ``content`` (bytes) and ``size``."""
-    reader = spark.read.format("binaryFile")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    return reader.load(path).select("path", "content", F.col("length").alias("size"))
+    """One unsplit record per file, empty files included: ``path``, ``content`` (bytes) and ``size``.
+
+    DataFrame file sources skip zero-length files, so the files are read with ``binaryFiles``.
+    """
+    rdd = spark.sparkContext.binaryFiles(f"{path.rstrip('/')}/{glob}" if glob else path)
+    records = rdd.map(lambda item: (item[0], bytes(item[1]), len(item[1])))
+    return spark.createDataFrame(records, "path string, content binary, size bigint")
+
+
+def read_as(written: DataFrame, path: str) -> DataFrame:
+    """What a job wrote to ``path``, with the columns of ``written``; no rows if the job wrote none.
+
+    Without a declared schema a folder that received no rows can't be read.
+    """
+    return written.sparkSession.read.schema(written.schema).parquet(path)
+
+
+def write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to ``path`` and continue from the stored copy."""
+    df.write.parquet(path)
+    return read_as(df, path)
 
 
 def compact_small_files(spark: SparkSession, src: str, dst: str, files_per_output: int = 10_000,

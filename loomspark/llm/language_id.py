@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from loomspark.llm.word_hashes import row_slices, text_bytes
 from loomspark.sources.tables import read_table
 
-FEATURES = 4096
+FEATURES = 2048
+ROWS_AT_ONCE = 500
 UNKNOWN = "und"
 
 #: Language families by ISO 639-1 code; other languages count as one family of their own.
@@ -48,7 +49,7 @@ def _trigrams(texts: pa.Array):
         filled = bounds[:-1][np.diff(bounds) > 0]
         before[filled] = 32
         after[filled - 1] = 32  # the byte before a row's first is the last of the row before; -1 wraps to the end
-        hashed = ((before << np.uint32(16) | values << np.uint32(8) | after) * np.uint32(2654435761)) >> np.uint32(20)
+        hashed = ((before << np.uint32(16) | values << np.uint32(8) | after) * np.uint32(2654435761)) >> np.uint32(21)
         yield first, last, hashed, bounds
 
 
@@ -150,9 +151,10 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", label_col: s
 
     def describe(batches):
         for batch in batches:
-            frequencies = _frequencies(batch["text"])
-            yield pa.RecordBatch.from_pydict({
-                "label": batch["label"], "features": pa.array([row.tobytes() for row in frequencies], pa.binary())})
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(first, ROWS_AT_ONCE)
+                frequencies = [row.tobytes() for row in _frequencies(part["text"])]
+                yield pa.RecordBatch.from_pydict({"label": part["label"], "features": pa.array(frequencies, pa.binary())})
 
     described = chosen.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).mapInArrow(
         describe, "label string, features binary").toArrow()
@@ -185,8 +187,10 @@ def language_predictor(model: LanguageModel) -> Callable[[Column], Column]:
 
     @F.arrow_udf("struct<lang_pred string, score double>")
     def predict(texts: pa.Array) -> pa.Array:
-        languages, scores = model.predict(texts)
-        return pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores)], ["lang_pred", "score"])
+        parts = [model.predict(texts.slice(first, ROWS_AT_ONCE)) for first in range(0, len(texts), ROWS_AT_ONCE)]
+        languages = pa.array([language for part, _ in parts for language in part], pa.string())
+        scores = pa.array(np.concatenate([np.empty(0), *[part for _, part in parts]]))
+        return pa.StructArray.from_arrays([languages, scores], ["lang_pred", "score"])
 
     return predict
 

@@ -19,6 +19,7 @@ from loomspark.sources.tables import read_table
 
 CELL_SHINGLES = 2_000_000
 SIGNATURE_STEP = 4096
+ROWS_AT_ONCE = 500
 
 
 def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> list[np.ndarray]:
@@ -125,7 +126,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     source = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
     def describe(batches):
-        for batch in batches:
+        for batch in (whole.slice(first, ROWS_AT_ONCE) for whole in batches for first in range(0, whole.num_rows, ROWS_AT_ONCE)):
             sets = shingle_sets(batch["text"], shingle_words)
             with np.errstate(over="ignore"):
                 first = [int(s.sum(dtype=np.uint64).view(np.int64)) for s in sets]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 700_000
 TEXTS_AT_ONCE = 512
 
 

@@ -27,7 +27,7 @@ class CollisionIndex:
     """
 
     def __init__(self, vectors: np.ndarray, ids: np.ndarray, projections: int = 128, threshold: float = 0.5,
-                 reach: float = 0.82, growth: float = 1.15):
+                 reach: float = 0.82, growth: float = 1.25):
         self.vectors, self.ids = vectors, ids
         self.directions = np.random.default_rng(11).standard_normal((vectors.shape[1], projections))
         projected = (vectors @ self.directions).T
@@ -35,6 +35,9 @@ class CollisionIndex:
         self.sorted = np.take_along_axis(projected, self.order, axis=1)
         self.needed = threshold * projections
         self.reach, self.growth = reach, growth
+        # The first windows are as wide as the middle quarter of the block on a typical projection.
+        low, high = len(ids) * 3 // 8, len(ids) * 5 // 8
+        self.start = float(np.median(self.sorted[:, high] - self.sorted[:, low])) / 2 or 1e-9
 
     def nearest(self, query: np.ndarray, own: int, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and distances of the k nearest found, nearest first, without the query's own id."""
@@ -45,8 +48,7 @@ class CollisionIndex:
         distance = np.full(count, np.inf)
         open_ = self.ids != own
         wanted = min(k, int(open_.sum()))
-        # Start where the windows hold a quarter of the block in the middle projection.
-        width = float(np.median(np.quantile(np.abs(self.sorted - centre[:, None]), 0.25, axis=1))) or 1e-9
+        width = self.start
         while wanted:
             new_low = np.array([np.searchsorted(row, x) for row, x in zip(self.sorted, centre - width)])
             new_high = np.array([np.searchsorted(row, x, "right") for row, x in zip(self.sorted, centre + width)])

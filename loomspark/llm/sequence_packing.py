@@ -34,7 +34,8 @@ def _word_tokens(path: str) -> WordTokens:
     (mark,) = tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
 
     def packed(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)  # leaves out character offsets
+        return np.array(encoding.ids, "<u4")
 
     def encode_words(words: list[str]) -> list[bytes]:
         result: dict[str, bytes] = {w: packed(w).tobytes() for w in words if SEPARATOR in w}

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from loomspark.llm.word_tokens import WordTokens
+from loomspark.llm.word_tokens import TEXTS_AT_ONCE, WordTokens
 from loomspark.session import reliable_checkpoint
 from loomspark.sources.tables import read_table
 
@@ -64,7 +64,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048
     def cut(batches):
         encoder = _word_tokens(tokenizer_file)
         end = int(end_id).to_bytes(4, "little")
-        for batch in batches:
+        for batch in (whole.slice(first, TEXTS_AT_ONCE) for whole in batches
+                      for first in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             rows: list[tuple] = []
             for key, raw in zip(batch["id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
                 raw += end

@@ -7,6 +7,8 @@ server IP, cookie header and active connections.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,14 +75,17 @@ def parse_fields(df: DataFrame) -> DataFrame:
     )
 
 
-def well_formed_requests(log: DataFrame) -> DataFrame:
+def well_formed_requests(log: DataFrame, choose: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Distinct, well-formed messages of a raw request log, split into fields.
 
     Lines are split before redeliveries are removed: copies of a message are
     identical, so the result is the same, and the de-duplicating shuffle then
     carries only the fields a job goes on to use rather than the whole line.
+    ``choose`` drops or labels messages one by one; it too runs before the
+    shuffle, so dropped messages never reach it.
     """
-    return distinct_messages(parse_fields(with_split_line(log)))
+    parsed = parse_fields(with_split_line(log))
+    return distinct_messages(choose(parsed) if choose else parsed)
 
 
 def malformed_requests(log: DataFrame) -> DataFrame:

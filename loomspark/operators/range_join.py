@@ -11,9 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest exploded range table that is broadcast; beyond it both sides shuffle on the bucket.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def bucketed_ranges(ranges: DataFrame, start_col: str = "start_num", end_col: str = "end_num",
                     shift: int = 16) -> DataFrame:
@@ -26,21 +23,18 @@ def bucketed_ranges(ranges: DataFrame, start_col: str = "start_num", end_col: st
 
 def range_join(df: DataFrame, num_col: str, ranges: DataFrame, range_cols: list[str],
                start_col: str = "start_num", end_col: str = "end_num", how: str = "left",
-               shift: int = 16, broadcast_max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+               shift: int = 16) -> DataFrame:
     """Attach ``range_cols`` of the range holding ``df[num_col]`` (both ends inclusive).
 
     ``how`` is ``left`` (misses keep null range columns) or ``inner``.  Ranges
-    must not overlap, so a row never multiplies.  The exploded range table is
-    broadcast only after its row count is checked against
-    ``broadcast_max_rows``; a larger table is joined by shuffling both sides on
-    the bucket, where adaptive execution splits a hot bucket.
+    must not overlap, so a row never multiplies.  Spark broadcasts the exploded
+    range table while its size in bytes allows; a larger table is joined by
+    shuffling both sides on the bucket, where adaptive execution splits a hot bucket.
     """
     exploded = bucketed_ranges(ranges, start_col, end_col, shift).select(
         "_bucket", F.col(start_col).alias("_lo"), F.col(end_col).alias("_hi"),
         *[F.col(c).alias("_r_" + c) for c in range_cols],
     )
-    if exploded.count() <= broadcast_max_rows:
-        exploded = F.broadcast(exploded)
     left = df.withColumn("_bucket", F.shiftright(F.col(num_col), shift))
     cond = (
         (left["_bucket"] == exploded["_bucket"])

@@ -5,9 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) broadcast by :func:`broadcast_lookup`; beyond it the join shuffles.
-BROADCAST_MAX_ROWS = 5_000_000
-
 
 def tokens(text: Column, sep: str = " ") -> Column:
     """Tokens of ``text`` split on a literal separator, empty tokens dropped, compared exactly."""
@@ -74,15 +71,12 @@ def inner_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
     return left.join(right, on, "inner")
 
 
-def broadcast_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
-                     max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def dimension_lookup(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str) -> DataFrame:
     """Left join a dimension on its unique key; missing keys give nulls.
 
-    The dimension is broadcast only after its row count is checked against
-    ``max_rows``; a larger one is joined by a shuffle instead.
+    Spark broadcasts the dimension while its size in bytes allows, and shuffles both sides beyond.
     """
-    side = F.broadcast(dim) if dim.count() <= max_rows else dim
-    return fact.join(side, fact[fact_key] == side[dim_key], "left")
+    return fact.join(dim, fact[fact_key] == dim[dim_key], "left")
 
 
 def window_aggregates(df: DataFrame, by: list[str], order: list[str], col: str) -> DataFrame:
@@ -131,23 +125,18 @@ def split_by_prefix(df: DataFrame, col: str, prefixes: list[str], name: str = "b
 
 def write_buckets(df: DataFrame, path: str, bucket_col: str, sort_cols: list | None = None,
                   fmt: str = "parquet") -> None:
-    """One output folder per bucket value, rows sorted within each file when ``sort_cols`` is given."""
-    out = df.repartition(bucket_col)
+    """One output folder per bucket value.
+
+    A large bucket is written by many tasks, each a file of its own.  With ``sort_cols`` every file is
+    sorted and holds a range of the bucket, so the files in the order of their names are sorted as a whole.
+    """
     if sort_cols:
-        out = out.sortWithinPartitions(bucket_col, *sort_cols)
+        out = df.repartitionByRange(bucket_col, *sort_cols).sortWithinPartitions(bucket_col, *sort_cols)
+    else:
+        out = df.hint("rebalance", F.col(bucket_col))
     out.write.mode("overwrite").partitionBy(bucket_col).format(fmt).save(path)
 
 
-def partition_by_hash(df: DataFrame, keys: list[str], n: int) -> DataFrame:
-    """Hash-partition so equal keys share a partition."""
-    return df.repartition(n, *keys)
-
-
-def partition_profile(df: DataFrame) -> DataFrame:
-    """Rows per partition, to expose skew."""
-    return df.groupBy(F.spark_partition_id().alias("partition")).agg(F.count(F.lit(1)).alias("rows"))
-
-
 def invert_adjacency(edges: DataFrame, user: str = "user", friend: str = "friend") -> DataFrame:
     """For each friend, the sorted distinct users who list them."""
     return edges.groupBy(friend).agg(F.array_sort(F.collect_set(user)).alias("users"))
@@ -197,11 +186,6 @@ def secondary_sort(df: DataFrame, first: str, second: str) -> DataFrame:
     return df.orderBy(first, second)
 
 
-def sort_within_partitions(df: DataFrame, order: list) -> DataFrame:
-    """Sort each partition locally, with no shuffle."""
-    return df.sortWithinPartitions(*order)
-
-
 def union_streams(*dfs: DataFrame) -> DataFrame:
     """Merge streams or tables with the same columns, keeping duplicates."""
     out = dfs[0]

@@ -16,6 +16,7 @@ from loomspark.functions.geo import geohash
 from loomspark.functions.requests import ip_to_number
 from loomspark.operators.keyed import upsert_rows
 from loomspark.operators.range_join import range_join
+from loomspark.sources.files import read_as, write_and_read
 from loomspark.sources.tables import read_table
 
 GEO_COLUMNS = ["region", "city", "longitude", "latitude"]
@@ -346,8 +347,8 @@ def _stored(spark: SparkSession, root: str) -> DataFrame:
     """
     from loomspark.session import fresh_path
     path = fresh_path(spark, "ads-stored")
-    ad_etl(read_table(spark, root, "ad_log"), read_table(spark, root, "ip_ranges"), path=path)
-    return spark.read.parquet(path)
+    stored = ad_etl(read_table(spark, root, "ad_log"), read_table(spark, root, "ip_ranges"), path=path)
+    return read_as(with_day(stored), path)
 
 
 def ad_region_report_job(spark: SparkSession, root: str) -> DataFrame:
@@ -369,9 +370,9 @@ def daily_ad_reports_job(spark: SparkSession, root: str) -> DataFrame:
     they produce no report and never disturb another day's.
     """
     from loomspark.session import fresh_path
-    reports_path = fresh_path(spark, "ads-reports")
-    run_daily_reports(_stored(spark, root), reports_path)
-    return spark.read.parquet(reports_path).select("dt", "region", "city", "events", *FUNNEL_COLUMNS)
+    path, ads = fresh_path(spark, "ads-reports"), _stored(spark, root)
+    run_daily_reports(ads, path)
+    return read_as(daily_reports(ads), path).select("dt", "region", "city", "events", *FUNNEL_COLUMNS)
 
 
 def area_dimension_build_job(spark: SparkSession, root: str) -> DataFrame:
@@ -381,10 +382,9 @@ def area_dimension_build_job(spark: SparkSession, root: str) -> DataFrame:
 def area_dimension_extend_job(spark: SparkSession, root: str) -> DataFrame:
     """The upserted area dimension, written as the new stored table and read back."""
     from loomspark.session import fresh_path
-    path = fresh_path(spark, "area-dim")
-    extend_area_dimension(read_table(spark, root, "area_dim"), _stored(spark, root),
-                          read_table(spark, root, "geocode_replies")).write.parquet(path)
-    return spark.read.parquet(path)
+    extended = extend_area_dimension(read_table(spark, root, "area_dim"), _stored(spark, root),
+                                     read_table(spark, root, "geocode_replies"))
+    return write_and_read(extended, fresh_path(spark, "area-dim"))
 
 
 def audience_tags_job(spark: SparkSession, root: str) -> DataFrame:

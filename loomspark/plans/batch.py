@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomspark.operators import ranking, relational
+from loomspark.sources.files import read_as
 from loomspark.sources.tables import read_table
 
 
@@ -63,7 +64,7 @@ def union_distinct_nations_job(spark: SparkSession, root: str) -> DataFrame:
 def supplier_name_lookup_job(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table(spark, root, "lineitem").select("l_orderkey", "l_linenumber", "l_suppkey")
     suppliers = read_table(spark, root, "supplier").select("s_suppkey", "s_name")
-    return relational.broadcast_lookup(lines, suppliers, "l_suppkey", "s_suppkey") \
+    return relational.dimension_lookup(lines, suppliers, "l_suppkey", "s_suppkey") \
         .select("l_orderkey", "l_linenumber", "l_suppkey", "s_name")
 
 
@@ -149,8 +150,7 @@ def quantity_split_job(spark: SparkSession, root: str) -> DataFrame:
     from loomspark.session import fresh_path
     path = fresh_path(spark, "quantity-split")
     write_quantity_split(out, path)
-    return spark.read.parquet(path).select(F.col("bucket").cast("int").alias("bucket"), "pos", "l_orderkey",
-                                           "l_linenumber", "l_quantity")
+    return read_as(out, path).select(out.columns)
 
 
 def write_quantity_split(df: DataFrame, path: str) -> None:

@@ -82,6 +82,16 @@ def route(classified: DataFrame) -> DataFrame:
     return classified.withColumn("topic", topic).filter(F.col("topic").isNotNull())
 
 
+def routed_requests(log: DataFrame, rules: MatchRules) -> DataFrame:
+    """Distinct query and booking requests of a raw log, labelled and with their topic."""
+    return well_formed_requests(log, lambda parsed: route(classify(keep_unfiltered(parsed, rules), rules)))
+
+
+def unfiltered_requests(log: DataFrame, rules: MatchRules) -> DataFrame:
+    """Distinct requests of a raw log that no active filter rule matches."""
+    return well_formed_requests(log, lambda parsed: keep_unfiltered(parsed, rules))
+
+
 def with_parse_rule(routed: DataFrame, rules: list[parsing.ParseRule]) -> DataFrame:
     """Adds ``rule_id``: the parse rule that says where the request's fields sit."""
     return routed.withColumn(
@@ -145,9 +155,7 @@ def preprocess_requests(request_log: DataFrame, match_rules: DataFrame, parse_ru
     """
     rules = MatchRules.load(match_rules)
     prules = parsing.load_parse_rules(parse_rules)
-    parsed = well_formed_requests(request_log)
-    staged = route(classify(keep_unfiltered(parsed, rules), rules))
-    staged = with_cookie_ids(with_trip_type(staged))
+    staged = with_cookie_ids(with_trip_type(routed_requests(request_log, rules)))
     staged = with_booking(with_search(with_parse_rule(staged, prules), prules), prules)
     staged = with_blacklist_flag(with_masking(staged), rules)
     return package_records(staged)
@@ -205,13 +213,13 @@ def request_link_stats_job(spark: SparkSession, root: str) -> DataFrame:
 
 def request_filter_job(spark: SparkSession, root: str) -> DataFrame:
     log, mr = _tables(spark, root)
-    return keep_unfiltered(well_formed_requests(log), MatchRules.load(mr)).select(*KEY, "request")
+    return unfiltered_requests(log, MatchRules.load(mr)).select(*KEY, "request")
 
 
 def request_classify_job(spark: SparkSession, root: str) -> DataFrame:
     log, mr = _tables(spark, root)
     rules = MatchRules.load(mr)
-    return classify(keep_unfiltered(well_formed_requests(log), rules), rules).select(*KEY, "flight_type", "behavior")
+    return classify(unfiltered_requests(log, rules), rules).select(*KEY, "flight_type", "behavior")
 
 
 def request_trip_type_job(spark: SparkSession, root: str) -> DataFrame:
@@ -238,8 +246,7 @@ def request_routing_job(spark: SparkSession, root: str) -> DataFrame:
     """Routed requests written to one folder per topic, read back from those folders."""
     from loomspark.session import fresh_path
     log, mr = _tables(spark, root)
-    rules = MatchRules.load(mr)
-    routed = route(classify(keep_unfiltered(well_formed_requests(log), rules), rules)).select(*KEY, "topic", "flight_type")
+    routed = routed_requests(log, MatchRules.load(mr)).select(*KEY, "topic", "flight_type")
     path = fresh_path(spark, "routed")
     write_by_topic(routed, path)
     return read_as(routed, path)
@@ -249,8 +256,7 @@ def _routed_with_rule(spark: SparkSession, root: str):
     log, mr = _tables(spark, root)
     rules = MatchRules.load(mr)
     prules = parsing.load_parse_rules(read_table(spark, root, "parse_rules"))
-    routed = route(classify(keep_unfiltered(well_formed_requests(log), rules), rules))
-    return with_parse_rule(routed, prules), prules
+    return with_parse_rule(routed_requests(log, rules), prules), prules
 
 
 def request_parse_rule_job(spark: SparkSession, root: str) -> DataFrame:

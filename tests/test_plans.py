@@ -6,7 +6,9 @@ import os
 
 import pytest
 
+from loomspark.functions.rules import MatchRules
 from loomspark.plans import ads, batch, crawler, traffic, weblog
+from loomspark.sources.tables import read_table
 
 JOBS = [
     (crawler, "crawler_ip_metrics_job"), (crawler, "crawler_flow_scores_job"),
@@ -24,3 +26,12 @@ def test_plan_has_no_python_or_pairwise_join(spark, data_root, module, job):
     plan = df._jdf.queryExecution().executedPlan().toString()
     for op in FORBIDDEN:
         assert op not in plan, f"{job}: {op}"
+
+
+@pytest.mark.parametrize("choose", [weblog.unfiltered_requests, weblog.routed_requests])
+def test_filter_rules_run_before_the_first_shuffle(spark, data_root, choose):
+    folder = os.path.join(data_root, "sf0.001")
+    rules = MatchRules.load(read_table(spark, folder, "match_rules"))
+    plan = choose(read_table(spark, folder, "request_log"), rules)._jdf.queryExecution().executedPlan().toString()
+    above, below = plan.split("Exchange hashpartitioning", 1)
+    assert rules.filters[0] in below and rules.filters[0] not in above

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from loomspark.functions.parsing import xml_ok, xml_texts
 from loomspark.functions.rules import MatchRules
+from loomspark.operators.relational import write_buckets
+from loomspark.plans import ads
 from loomspark.sources.files import read_as, read_whole_files
+from loomspark.sources.tables import read_table
 from loomspark.streaming.core import batch_sink, file_stream, read_sink, run_available
 from loomspark.streaming.requests import RAW_SCHEMA, distinct_stream_messages
 
@@ -55,6 +58,30 @@ def test_reading_back_a_job_that_wrote_nothing(spark, tmp_path):
     assert back.count() == 0
 
 
+def test_ad_reports_without_any_event(spark, data_root, tmp_path):
+    for name in ("ad_log", "ip_ranges"):
+        table = read_table(spark, f"{data_root}/sf0.001", name)
+        (table.limit(0) if name == "ad_log" else table).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (ads.ad_region_report_job, ads.ad_funnel_report_job, ads.daily_ad_reports_job):
+        report = job(spark, str(tmp_path))
+        assert {"region", "city"} < set(report.columns) and report.count() == 0
+
+
+def test_a_large_bucket_is_written_by_several_tasks_in_order(spark, tmp_path):
+    rows = spark.range(200_000).select((F.col("id") % 10 == 0).cast("int").alias("bucket"), F.hash("id").alias("key"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_buckets(rows, str(tmp_path / "split"), "bucket", ["key"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = sorted((tmp_path / "split" / "bucket=0").glob("*.parquet"))
+    keys = [row.key for file in files for row in spark.read.parquet(str(file)).collect()]
+    assert len(files) > 1 and len(keys) == 180_000 and keys == sorted(keys)
+    write_buckets(rows, str(tmp_path / "unsorted"), "bucket")
+    assert read_as(rows, str(tmp_path / "unsorted")).groupBy("bucket").count().orderBy("bucket").collect() == [
+        (0, 180_000), (1, 20_000)]
+
+
 def test_xml_with_anything_beside_its_root_is_unparsable(spark):
     good = '<?xml version="1.0"?>\n<page><p><n>Ann</n></p><p><n/></p><p><n></n></p><p><n>Bo</n></p></page>\n'
     bodies = [good, "<page/><page/>", "<page></page> text </page>", "<page></page> text", "<page><n></page>", "", None]

@@ -47,7 +47,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents' tokens into sequences of 2,048: one row per piece with its place."""
+    """Pack the documents' tokens into sequences of 2,048: one row per piece with its ids and place."""
     return pack_documents(docs)
 
 

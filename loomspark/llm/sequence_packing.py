@@ -9,7 +9,6 @@ The work on the driver does not grow with the corpus.
 from __future__ import annotations
 
 import os
-import zlib
 from collections import defaultdict
 from functools import lru_cache
 
@@ -18,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from loomspark.llm.word_tokens import TEXTS_AT_ONCE, WordTokens
-from loomspark.session import reliable_checkpoint
+from loomspark.session import fresh_path, reliable_checkpoint
 from loomspark.sources.tables import read_table
 
 SEPARATOR = "\x01"
@@ -57,8 +56,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048
     """Tokenise whole texts, end each with ``end_id``, and cut those longer than ``capacity``.
 
     Returns ``id_col``, ``piece`` (from 0), ``start`` (ids of the document before it), ``length`` and
-    ``ids_crc32``.  Null and empty texts give one piece that holds just the end id.  The tokenizer
-    must split text at spaces and line ends, as word-level BPE files do.
+    ``ids`` (little-endian unsigned 32-bit).  Null and empty texts give one piece that holds just the end id.
+    The tokenizer must split text at spaces and line ends, as word-level BPE files do.
     """
 
     def cut(batches):
@@ -71,14 +70,14 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048
                 raw += end
                 for piece, begin in enumerate(range(0, len(raw), 4 * capacity)):
                     part = raw[begin:begin + 4 * capacity]
-                    rows.append((key, piece, begin // 4, len(part) // 4, zlib.crc32(part)))
+                    rows.append((key, piece, begin // 4, len(part) // 4, part))
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
-                ["id", "piece", "start", "length", "ids_crc32"])
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
+                ["id", "piece", "start", "length", "ids"])
 
     source = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return source.mapInArrow(cut, "id long, piece int, start long, length long, ids_crc32 long") \
+    return source.mapInArrow(cut, "id long, piece int, start long, length long, ids binary") \
         .withColumnRenamed("id", id_col)
 
 
@@ -187,14 +186,18 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give every piece a ``sequence_id`` and an ``offset`` in it, gapless from 0.
 
     ``pieces`` has a long ``length`` between 1 and ``capacity``.  It is written once to the shared
-    checkpoint folder, so that counting and placing see the same rows.
+    checkpoint folder, so that counting and placing see the same rows.  Only lengths and row numbers
+    are sorted; the other columns, token ids above all, join their places at the end.
     """
     spark = pieces.sparkSession
     names = pieces.columns
-    pieces = reliable_checkpoint(pieces)
-    spread = max(1, -(-pieces.count() // ORDINAL_GROUP))
-    pieces = pieces.withColumn("_part", F.pmod(F.xxhash64(*names), F.lit(spread)))
-    in_part = Window.partitionBy("length", "_part").orderBy(*names)
+    path = fresh_path(spark, "pieces")
+    pieces.select("*", F.xxhash64(*names).alias("_hash"), F.monotonically_increasing_id().alias("_row")) \
+        .write.parquet(path, compression="zstd")
+    stored = spark.read.parquet(path)
+    spread = max(1, -(-stored.count() // ORDINAL_GROUP))
+    pieces = stored.select("length", "_hash", "_row", F.pmod("_hash", F.lit(spread)).alias("_part"))
+    in_part = Window.partitionBy("length", "_part").orderBy("_hash", "_row")
     numbered = pieces.withColumn("_place", F.row_number().over(in_part) - 1)
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = reliable_checkpoint(pieces.groupBy("length", "_part").agg(F.count("*").alias("n")))
@@ -207,16 +210,21 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     ordinal = F.col("_start") + F.col("_place")
     placed = numbered.join(starts, ["length", "_part"]).withColumn("_ordinal", ordinal)
     # The plan's size depends on the capacity alone.
-    return placed.join(F.broadcast(plan), "length").where("_ordinal >= _first and _ordinal < _end").select(
-        *names, (F.col("_sequence") + F.col("_ordinal") - F.col("_first")).alias("sequence_id"), "offset")
+    places = placed.join(F.broadcast(plan), "length").where("_ordinal >= _first and _ordinal < _end").select(
+        "_row", (F.col("_sequence") + F.col("_ordinal") - F.col("_first")).alias("sequence_id"), "offset")
+    return stored.join(places, "_row").select(*names, "sequence_id", "offset")
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048) -> DataFrame:
-    """Tokenise, cut and pack documents; ``tokenizer_file`` defaults to the word BPE file in TOKENIZER_DIR."""
+    """Tokenise, cut and pack documents; ``tokenizer_file`` defaults to the word BPE file in TOKENIZER_DIR.
+
+    Returns the pieces of :func:`token_pieces`, ids included, each with its ``sequence_id`` and ``offset``.
+    """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_pieces(token_pieces(documents, path, capacity), capacity)
 
 
 def packed_sequences_job(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 2,048 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"))
+    """All documents packed into sequences of 2,048 tokens, with a checksum of each piece's ids."""
+    return pack_documents(read_table(spark, folder, "documents")).select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")

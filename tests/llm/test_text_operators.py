@@ -6,7 +6,6 @@ import hashlib
 import os
 import random
 import re
-import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -103,10 +102,11 @@ def test_packing_places_every_token_once(documents, nothing):
     expected = []
     for n, text, *_ in _texts():
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
-        expected += [(n, i, at, len(ids[at:at + 256]), zlib.crc32(ids[at:at + 256].tobytes()))
+        expected += [(n, i, at, len(ids[at:at + 256]), ids[at:at + 256].tolist())
                      for i, at in enumerate(range(0, len(ids), 256))]
     packed = sequence_packing.pack_documents(documents, path, 256).collect()
-    assert sorted(map(str, expected)) == sorted(str(tuple(r)[:5]) for r in packed)
+    assert sorted(map(str, expected)) == sorted(
+        str((*tuple(r)[:4], np.frombuffer(bytes(r.ids), "<u4").tolist())) for r in packed)
     sequences = defaultdict(list)
     for r in packed:
         sequences[r.sequence_id].append((r.offset, r.length))

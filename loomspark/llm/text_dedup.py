@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from loomspark.llm.components import connected_components
 from loomspark.llm.word_hashes import hash_windows, hash_words, mix
@@ -109,7 +109,33 @@ def _verified_links(members: DataFrame, texts: DataFrame, width: int, percent: i
         linked = ids != smallest[label]
         return pa.table({"id": ids[linked], "other": smallest[label][linked]})
 
-    return members.join(texts, "id").groupBy("hub", "part").applyInArrow(link, "id long, other long")
+    return members.join(texts, "id").groupBy("hub", "part", "block").applyInArrow(link, "id long, other long")
+
+
+def _later_meetings(split: DataFrame, components: DataFrame) -> DataFrame:
+    """Cells in which documents outside a large bucket's largest component meet all of its documents.
+
+    ``split`` has the ``id``, ``hub``, ``n_shingles`` and bucket ``total`` of each document.  Those that travel are
+    cut into blocks, and each block meets each part in a cell of its own, so a cell holds about twice
+    CELL_SHINGLES however many documents travel.
+    """
+    parts = F.ceil(F.col("total") / F.lit(CELL_SHINGLES))
+    labelled = split.join(components.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id"))
+    largest = labelled.groupBy("hub", "component").count().groupBy("hub").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"))
+    outside = labelled.join(largest, "hub").where("component != main")
+    blocks = outside.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / F.lit(CELL_SHINGLES)).alias("blocks"))
+
+    def numbers(count: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), count - 1))
+
+    # Another hash than that of the parts, so that a block is spread over them.
+    travelling = outside.join(blocks, "hub").select(
+        "id", "hub", numbers(parts).alias("part"), F.pmod(F.xxhash64("id", F.lit("block")), F.col("blocks")).alias("block"))
+    resident = split.join(blocks, "hub").select(
+        "id", "hub", F.pmod(F.xxhash64("id"), parts).alias("part"), numbers(F.col("blocks")).alias("block"))
+    return resident.union(travelling).distinct()
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80, bands: int = 30,
@@ -160,19 +186,14 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     hubs = split.where("id = hub").select("id", "hub", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
     in_parts = split.select("id", "hub", own_part).union(hubs)
     links = reliable_checkpoint(
-        _verified_links(small_members.union(in_parts).distinct(), source, shingle_words, percent))
+        _verified_links(small_members.union(in_parts).distinct().withColumn("block", F.lit(0).cast("long")),
+                        source, shingle_words, percent))
     components = connected_components(links)
 
     if split.limit(1).count():
         # Parts of a large bucket have met only inside themselves: bring every document outside
         # the bucket's largest component to all of its parts.
-        labelled = split.join(components.withColumnRenamed("node", "id"), "id", "left").select(
-            "id", "hub", "total", F.coalesce("component", "id").alias("component"))
-        largest = labelled.groupBy("hub", "component").count().groupBy("hub").agg(
-            F.max_by("component", F.struct("count", "component")).alias("main"))
-        outside = labelled.join(largest, "hub").where("component != main")
-        travelling = outside.select("id", "hub", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"))
-        meetings = split.select("id", "hub", own_part).union(travelling).distinct()
+        meetings = _later_meetings(split, components)
         more = _verified_links(meetings, source, shingle_words, percent)
         components = connected_components(links.union(more))
 

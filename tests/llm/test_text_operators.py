@@ -94,6 +94,20 @@ def test_near_duplicates_match_brute_force(documents, nothing, monkeypatch, cell
     assert text_dedup.near_duplicates(nothing).count() == 0
 
 
+def test_cells_stay_bounded_when_large_families_share_a_bucket(spark, monkeypatch):
+    monkeypatch.setattr(text_dedup, "CELL_SHINGLES", 1000)
+    # Two families of 400 documents with 10 shingles each.
+    split = spark.range(800).select("id", F.lit(0).cast("long").alias("hub"), F.lit(10).cast("long").alias("n_shingles"),
+                                    F.lit(8000).cast("long").alias("total"))
+    families = spark.range(800).select(F.col("id").alias("node"), (F.col("id") % 2).alias("component"))
+    cells = defaultdict(set)
+    for r in text_dedup._later_meetings(split, families).collect():
+        cells[r.part, r.block].add(r.id)
+    assert max(map(len, cells.values())) * 10 <= 3 * 1000
+    met = {(a, b) for cell in cells.values() for a in cell if a % 2 == 0 for b in cell if b % 2}
+    assert len(met) == 400 * 400
+
+
 def test_packing_places_every_token_once(documents, nothing):
     from tokenizers import Tokenizer
 

@@ -164,30 +164,35 @@ def _safe(text_col: str) -> Column:
     return F.translate(F.coalesce(F.col(text_col), F.lit("")), MARK, MARK_STAND_IN)
 
 
-def fit_span_model(documents: DataFrame, text_col: str = "text", sample_rows: int = 5000, trees: int = 8,
+def fit_span_model(documents: DataFrame, text_col: str = "text", sample_rows: int = 50_000, trees: int = 8,
                    precision: float = 0.95) -> SpanModel | None:
-    """Fit the trees on the proposed spans of about ``sample_rows`` documents, and calibrate the threshold.
+    """Fit the trees on the proposed spans of all documents, and calibrate the threshold.
 
-    The spans of a quarter of the documents are set aside; the threshold is the lowest score at which the spans chosen from it
-    reach ``precision``.  Returns a condition on a struct of features, or None if the
-    sample holds no personal or no other spans, or no threshold will do.
+    Spans with equal features count as one weighted row.  At most about ``sample_rows`` such rows of personal
+    spans and as many of others are used, and both sides weigh the same, so rare credentials are learnt
+    in a corpus of any size.  The spans of a quarter of the documents are set aside; the threshold is the
+    lowest score at which the spans chosen from it reach ``precision``.  Returns a condition on a struct of
+    features, or None if there are no personal or no other spans to learn from, or no threshold will do.
     """
-    rows = documents.count()
-    share = int(1e6 * min(1, sample_rows / max(1, rows)))
-    chosen = documents.where(F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < share).select(_safe(text_col).alias("text"))
     aside = F.pmod(F.xxhash64("text"), F.lit(4)) == 0
-    spans = chosen.select(aside.alias("aside"), F.explode(_bind(F.col("text"), _proposals)).alias("span")).select(
-        "span.item.*", "aside")
-    spans = reliable_checkpoint(spans.repartition(2))
-    counts = {r["label"]: r["n"] for r in spans.where("not aside").groupBy("label").agg(F.count("*").alias("n")).collect()}
+    spans = documents.select(_safe(text_col).alias("text")).select(
+        aside.alias("aside"), F.explode(_bind(F.col("text"), _proposals)).alias("span")).select("span.item.*", "aside")
+    spans = reliable_checkpoint(spans.groupBy(*FEATURES, "label", "aside").agg(F.count("*").alias("n")))
+    share = F.least(F.lit(1.0), F.lit(float(sample_rows)) / F.col("rows"))
+    sizes = spans.where("not aside").groupBy("label").agg(F.count("*").alias("rows")).select("label", share.alias("share"))
+    place = F.pmod(F.xxhash64(*FEATURES), F.lit(1_000_000)) / 1e6
+    sample = reliable_checkpoint(spans.where("not aside").join(F.broadcast(sizes), "label").where(place < F.col("share")).repartition(2))
+    counts = {r["label"]: r for r in sample.groupBy("label").agg(F.sum("n").alias("n"), F.count("*").alias("rows")).collect()}
     if len(counts) < 2:
         return None
-    inputs = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(spans.where("not aside"))
-    model = GBTClassifier(maxIter=trees, maxDepth=3, seed=1).fit(inputs)
+    half = sum(r["rows"] for r in counts.values()) / 2
+    weight = F.col("n") * F.when(F.col("label") == 1, half / counts[1.0]["n"]).otherwise(half / counts[0.0]["n"])
+    inputs = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample.withColumn("weight", weight))
+    model = GBTClassifier(maxIter=trees, maxDepth=3, seed=1, weightCol="weight").fit(inputs)
     printed = model.toDebugString
-    tested = spans.where("aside").select(_score(printed, F.struct(*FEATURES)).alias("score"), "label")
+    tested = spans.where("aside").select(_score(printed, F.struct(*FEATURES)).alias("score"), "label", "n")
     best, right, total = None, 0, 0
-    for row in tested.groupBy("score").agg(F.sum("label").alias("good"), F.count("*").alias("n")).orderBy(F.desc("score")).collect():
+    for row in tested.groupBy("score").agg(F.sum(F.col("label") * F.col("n")).alias("good"), F.sum("n").alias("n")).orderBy(F.desc("score")).collect():
         right, total = right + row["good"], total + row["n"]
         if right >= precision * total:
             best = row["score"]

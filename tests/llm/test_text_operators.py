@@ -179,6 +179,15 @@ def test_span_model_adds_credentials(spark):
     assert personal_data.fit_span_model(documents.limit(0)) is None
 
 
+def test_rare_credentials_are_learnt_in_a_large_corpus(spark):
+    # Made-up tokens in 16 of 80,000 documents.
+    name = F.concat(F.lit("file"), F.lpad(F.col("id").cast("string"), 20, "0"), F.lit("name of it"))
+    token = F.concat(F.lit('so token = "'), F.sha1(F.col("id").cast("string")), F.lit('" and'))
+    documents = spark.range(80_000).select("id", F.when(F.col("id") % 5000 == 0, token).otherwise(name).alias("text"))
+    found = personal_data.find_personal_data(documents, personal_data.fit_span_model(documents))
+    assert {r.id for r in found.where(F.size("spans") > 0).select("id").collect()} == set(range(0, 80_000, 5000))
+
+
 def test_languages_are_told_apart_on_unseen_texts(spark):
     common = {"en": "the and of with that this for you are was", "de": "der und die mit das nicht ein ist auch sich",
               "fr": "le et les des que dans pour une est avec", "es": "el los que con para una por las del como"}

@@ -10,47 +10,18 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from loomspark.llm.word_tokens import TEXTS_AT_ONCE, WordTokens
+from loomspark.llm.text_encoder import text_encoder, with_end_id
 from loomspark.session import fresh_path, reliable_checkpoint
 from loomspark.sources.tables import read_table
 
-SEPARATOR = "\x01"
 ORDINAL_GROUP = 10_000
 
 
-@lru_cache(maxsize=2)
-def _word_tokens(path: str) -> WordTokens:
-    """One encoder per worker process; a separator token marks where words meet in a joined text."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    (mark,) = tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
-
-    def packed(text: str) -> np.ndarray:
-        (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)  # leaves out character offsets
-        return np.array(encoding.ids, "<u4")
-
-    def encode_words(words: list[str]) -> list[bytes]:
-        result: dict[str, bytes] = {w: packed(w).tobytes() for w in words if SEPARATOR in w}
-        plain = [w for w in words if SEPARATOR not in w]
-        for first in range(0, len(plain), 512):
-            some = plain[first:first + 512]
-            ids = packed(f" {SEPARATOR} ".join(some))
-            cuts = np.flatnonzero(ids == mark).tolist()
-            raw = ids.tobytes()
-            for word, begin, end in zip(some, [-1, *cuts], [*cuts, len(ids)]):
-                result[word] = raw[4 * begin + 4:4 * end]
-        return [result[w] for w in words]
-
-    return WordTokens(encode_words)
-
-
 def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Tokenise whole texts, end each with ``end_id``, and cut those longer than ``capacity``.
@@ -61,20 +32,20 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, capacity: int = 2048
     """
 
     def cut(batches):
-        encoder = _word_tokens(tokenizer_file)
-        end = int(end_id).to_bytes(4, "little")
-        for batch in (whole.slice(first, TEXTS_AT_ONCE) for whole in batches
-                      for first in range(0, whole.num_rows, TEXTS_AT_ONCE)):
-            rows: list[tuple] = []
-            for key, raw in zip(batch["id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
-                raw += end
-                for piece, begin in enumerate(range(0, len(raw), 4 * capacity)):
-                    part = raw[begin:begin + 4 * capacity]
-                    rows.append((key, piece, begin // 4, len(part) // 4, part))
-            columns = list(zip(*rows)) or [()] * 5
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
-                ["id", "piece", "start", "length", "ids"])
+        encoder = text_encoder(tokenizer_file)
+        for batch in batches:
+            ends, ids = with_end_id(*encoder.encode(batch["text"]), end_id)
+            lengths = np.diff(ends, prepend=0)
+            pieces = -(-lengths // capacity)
+            rows = np.repeat(np.arange(len(ends)), pieces)
+            piece = np.arange(len(rows)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            start = piece * capacity
+            begin = (ends - lengths)[rows] + start
+            packed = pa.Array.from_buffers(pa.large_binary(), len(rows), [
+                None, pa.py_buffer(4 * np.append(begin, len(ids))), pa.py_buffer(ids.astype("<u4"))])
+            columns = [batch["id"].take(pa.array(rows)), pa.array(piece, pa.int32()), pa.array(start),
+                       pa.array(np.minimum(lengths[rows] - start, capacity)), packed.cast(pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "piece", "start", "length", "ids"])
 
     source = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return source.mapInArrow(cut, "id long, piece int, start long, length long, ids binary") \

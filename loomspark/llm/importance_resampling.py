@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from loomspark.llm.word_hashes import hash_windows, hash_words
 from loomspark.operators.ranking import global_positions
@@ -17,6 +17,7 @@ from loomspark.sources.tables import read_table
 
 BUCKETS = 1 << 14
 BUCKET_SHIFT = np.uint64(50)
+TARGETS_KEPT = 100_000
 
 
 def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,10 +73,24 @@ def resample(documents: DataFrame, target: str, keep_share: float, seed: int = 1
     return ranked.select(id_col, "log_weight", "rank", (F.col("rank") <= wanted).alias("kept"))
 
 
+def label_targets(documents: DataFrame, labels: DataFrame, wanted: Column, max_targets: int = TARGETS_KEPT,
+                  id_col: str = "doc_id", target: str = "target") -> DataFrame:
+    """Mark documents whose label rows all meet ``wanted``, at most ``max_targets`` of them, drawn by a hash of the id.
+
+    The drawn ids are few enough to send to every task, so no text moves to meet its label.
+    """
+    good = labels.where(F.col(id_col).isNotNull()).groupBy(id_col).agg(
+        F.bool_and(F.coalesce(wanted, F.lit(False))).alias("_good"))
+    drawn = good.where("_good").orderBy(F.xxhash64(id_col), id_col).limit(max_targets)
+    return documents.join(F.broadcast(drawn), id_col, "left") \
+        .withColumn(target, F.coalesce("_good", F.lit(False))).drop("_good")
+
+
 def quality_sample_job(spark: SparkSession, folder: str) -> DataFrame:
     """Documents drawn by their likeness to those labelled good and not toxic, as many as that label's share."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    good = F.coalesce((F.col("quality") == 1) & (F.col("toxic") == 0), F.lit(False))
-    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.bool_and(good).alias("target"))
-    share = labels.agg(F.avg(F.col("target").cast("double"))).first()[0]
-    return resample(documents.join(labels, "doc_id", "left"), "target", 1.0 if share is None else share)
+    labels = read_table(spark, folder, "labels")
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    share = labels.groupBy("doc_id").agg(F.bool_and(F.coalesce(good, F.lit(False))).alias("good")) \
+        .agg(F.avg(F.col("good").cast("double"))).first()[0]
+    return resample(label_targets(documents, labels, good), "target", 1.0 if share is None else share)

@@ -240,3 +240,13 @@ def test_licences_come_from_the_text_or_the_nearest_directory(spark, nothing):
 def test_digest_of_no_words_is_that_of_an_empty_text(spark):
     row = repeated_passages.remove_repeated_passages(spark.createDataFrame([(1, None)], "doc_id long, text string"))
     assert row.select(F.sha2("kept_text", 256)).first()[0] == hashlib.sha256(b"").hexdigest()
+
+
+def test_targets_are_bounded_and_leave_documents_whole(spark, documents):
+    labels = spark.createDataFrame([(n, 1, 0) for n in range(20)] + [(3, 0, 0), (4, None, 0), (None, 1, 0)],
+                                   "doc_id long, quality int, toxic int")
+    good = (F.col("quality") == 1) & (F.col("toxic") == 0)
+    for most, expected in ((100, 18), (5, 5)):
+        marked = importance_resampling.label_targets(documents, labels, good, most)
+        assert marked.count() == documents.count() and marked.where("target").count() == expected
+        assert marked.where("target and doc_id in (3, 4)").count() == 0

@@ -114,25 +114,30 @@ def latest_per_key(df: DataFrame, key: list[str], order_col: str) -> DataFrame:
     return df.join(latest, [*key, order_col], "left_semi")
 
 
-def rank_within_large(df: DataFrame, by: list[str], value: str, tie_breaker: str, descending: bool = True) -> DataFrame:
+def rank_within_large(df: DataFrame, by: list[str], value: str, descending: bool = True) -> DataFrame:
     """``rnk`` and ``dense`` of ``value`` within each group, for groups too large for one task.
 
-    ``rnk`` is 1 plus the rows with a strictly better value: the position of
-    the first row holding that value, found with distributed positions and a
-    per-(group, value) minimum.  ``dense`` is the position of the value among
-    the group's distinct values.  Nulls rank last.  Every step is a shuffle on
-    (group, value) or a range-partitioned numbering; no group is gathered into
-    one task.
+    Rows are first counted per value.  The distinct values are range-partitioned and sorted once; running sums over
+    them give both ranks, ``rnk`` from the counts and ``dense`` from the values themselves.  A group that fills many
+    partitions is summed in each and shifted by the totals of those before.  Nulls are one value and rank last.
     """
-    v = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    numbered = positions_within(df, by, [v, F.col(tie_breaker).asc()], "_pos")
     keys = [*by, value]
-    firsts = numbered.groupBy(*keys).agg(F.min("_pos").alias("_first"))
-    dense = positions_within(df.select(*keys).distinct(), by, [v], "_dense")
-
-    firsts = firsts.select(*[F.col(k).alias("_f_" + k) for k in keys], "_first")
-    dense = dense.select(*[F.col(k).alias("_d_" + k) for k in keys], "_dense")
-    joined = numbered \
-        .join(firsts, [F.col(k).eqNullSafe(F.col("_f_" + k)) for k in keys]) \
-        .join(dense, [F.col(k).eqNullSafe(F.col("_d_" + k)) for k in keys])
-    return joined.select(*df.columns, F.col("_first").cast("int").alias("rnk"), F.col("_dense").cast("int").alias("dense"))
+    order = [F.col(c).asc_nulls_first() for c in by] + [
+        F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()]
+    counted = df.groupBy(*keys).agg(F.count("*").alias("_n"))
+    # Written once, since range boundaries come from a sample and may differ when a plan runs again.
+    placed = reliable_checkpoint(
+        counted.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_row", F.monotonically_increasing_id()))
+    placed = placed.withColumn("_pid", F.shiftright("_row", PARTITION_SHIFT))
+
+    so_far = Window.partitionBy("_pid", *by).orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
+    parts_before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy("_pid", *by).agg(F.sum("_n").alias("_rows"), F.count("*").alias("_values")).select(
+        F.col("_pid").alias("_p"), *[F.col(c).alias("_b_" + c) for c in by],
+        *[F.coalesce(F.sum(c).over(parts_before), F.lit(0)).alias(c) for c in ("_rows", "_values")])
+    ranks = placed.withColumn("_above", F.coalesce(F.sum("_n").over(so_far), F.lit(0))) \
+        .withColumn("_higher", F.count("*").over(so_far)) \
+        .join(before, [F.col("_pid") == F.col("_p"), *[F.col(c).eqNullSafe(F.col("_b_" + c)) for c in by]]) \
+        .select(*[F.col(c).alias("_k_" + c) for c in keys], (F.col("_above") + F.col("_rows") + 1).alias("rnk"),
+                (F.col("_higher") + F.col("_values") + 1).alias("dense"))
+    return df.join(ranks, [F.col(c).eqNullSafe(F.col("_k_" + c)) for c in keys]).select(*df.columns, "rnk", "dense")

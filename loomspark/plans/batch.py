@@ -94,8 +94,23 @@ def balance_ranks_job(spark: SparkSession, root: str) -> DataFrame:
     with distributed positions rather than one window task per nation.
     """
     customers = read_table(spark, root, "customer").select("c_custkey", "c_nationkey", "c_acctbal")
-    return ranking.rank_within_large(customers, ["c_nationkey"], "c_acctbal", "c_custkey") \
-        .select("c_custkey", "c_nationkey", "c_acctbal", "rnk", "dense")
+    return ranking.rank_within_large(customers, ["c_nationkey"], "c_acctbal") \
+        .select("c_custkey", "c_nationkey", "c_acctbal", F.col("rnk").cast("int").alias("rnk"),
+                F.col("dense").cast("int").alias("dense"))
+
+
+def rank_balances_large_job(spark: SparkSession, root: str) -> DataFrame:
+    """Balance rank of every account within its nation, where one nation can hold most accounts."""
+    accounts = read_table(spark, root, "account_balances").select("account_id", "nation_id", "balance")
+    return ranking.rank_within_large(accounts, ["nation_id"], "balance")
+
+
+RANK_BALANCES_LARGE_SQL = """
+SELECT account_id, nation_id, balance,
+       rank() OVER (PARTITION BY nation_id ORDER BY balance DESC NULLS LAST) AS rnk,
+       dense_rank() OVER (PARTITION BY nation_id ORDER BY balance DESC NULLS LAST) AS dense
+FROM account_balances
+"""
 
 
 def order_line_window_stats_job(spark: SparkSession, root: str) -> DataFrame:

@@ -255,19 +255,50 @@ def trip_type_from_xml(body: Column) -> Column:
     return F.when(seg == "S", F.lit("OneWay")).when(seg == "R", F.lit("RoundTrip")).otherwise(F.lit("Unknown"))
 
 
-def _keyed_entry(key: str):
-    return lambda t, i: F.struct(F.concat(F.lit(key), i.cast("string")), t)
+#: One string and one simple value of a flat JSON object.
+_JSON_STRING = r'"(?:[^"\\\x00-\x1f]++|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+"'
+_JSON_VALUE = _JSON_STRING + r"|-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|true|false|null"
+_JSON_MEMBER = rf"\s*+({_JSON_STRING})\s*+:\s*+({_JSON_VALUE})\s*+"
+_JSON_OBJECT = rf"^\s*+\{{(?:\s*+|{_JSON_MEMBER}(?:,{_JSON_MEMBER})*+)\}}\s*+$"
 
 
-def payload_to_map(payload: Column, is_xml: bool = False, paths: dict[str, str] | None = None) -> Column:
-    """A flat JSON object as ``map<string,string>``, or XML node texts keyed by name plus index."""
-    if not is_xml:
-        return F.from_json(payload, "map<string,string>")
+def _json_text(value: Column) -> Column:
+    """Text of a simple JSON value: strings without quotes and escapes, others as written, null as null."""
+    inner = F.substring(value, F.lit(2), F.length(value) - 2)
+    unescaped = F.from_json(F.concat(F.lit("["), value, F.lit("]")), "array<string>")[0]
+    return F.when(value.startswith('"'), F.when(value.contains("\\"), unescaped).otherwise(inner)) \
+        .when(value != "null", value)
+
+
+def json_to_map(payload: Column) -> Column:
+    """A flat JSON object as ``map<string,string>``; of equal names the last one counts.
+
+    Anything else, an object with nested values or text around the object included, gives null.
+    """
+    def members(group: int) -> Column:
+        return F.transform(F.regexp_extract_all(payload, F.lit(_JSON_MEMBER), F.lit(group)), _json_text)
+
+    entries = F.arrays_zip(members(1).alias("name"), members(2).alias("text"))
+    last = F.filter(entries, lambda entry, i: ~F.exists(
+        F.slice(entries, i + 2, F.size(entries)), lambda later: later["name"] == entry["name"]))
+    return F.when(payload.rlike(_JSON_OBJECT), F.map_from_entries(last))
+
+
+def cut_element(body: Column, tag: str) -> Column:
+    """From the first ``<tag>`` to the first ``</tag>`` after it; null if there is no such stretch."""
+    found = F.regexp_extract(body, f"(?s)<{tag}>.*?</{tag}>", 0)
+    return F.when(found != "", found)
+
+
+def xml_to_map(payload: Column, paths: dict[str, str]) -> Column:
+    """Texts of repeated XML elements under a name and their number from 0, such as ``last0`` and ``last1``.
+
+    Empty elements keep their number.  A document that is not well-formed gives null.
+    """
+    def numbered(name: str, texts: Column) -> Column:
+        return F.transform(F.coalesce(texts, F.array().cast("array<string>")),
+                           lambda text, i: F.struct(F.concat(F.lit(name), i.cast("string")).alias("name"), text.alias("text")))
+
     ok = xml_ok(payload)
-    entries = []
-    for key, path in (paths or {}).items():
-        texts = F.coalesce(xml_texts(payload, path, ok), F.array().cast("array<string>"))
-        entries.append(F.transform(texts, _keyed_entry(key)))
-    if not entries:
-        return F.create_map().cast("map<string,string>")
-    return F.map_from_entries(F.flatten(F.array(*entries)))
+    entries = [numbered(name, xml_texts(payload, path, ok)) for name, path in paths.items()]
+    return F.when(ok, F.map_from_entries(F.flatten(F.array(*entries))))

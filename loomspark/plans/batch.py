@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,6 +114,18 @@ FROM account_balances
 """
 
 
+def full_upper(texts: pd.Series) -> pd.Series:
+    """Upper case by Unicode's full mapping, in which one letter can become two."""
+    return texts.str.upper()
+
+
+def user_function_calls_job(spark: SparkSession, root: str) -> DataFrame:
+    """A user's own function of whole texts, called by its name in SQL and on a column."""
+    relational.register_function(spark, "full_upper", full_upper)
+    documents = relational.apply_function(read_table(spark, root, "documents"), full_upper, ["text"], "by_column")
+    return spark.sql("SELECT doc_id, full_upper(text) AS by_sql, by_column FROM {documents}", documents=documents)
+
+
 def order_line_window_stats_job(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table(spark, root, "lineitem").select("l_orderkey", "l_linenumber", "l_extendedprice")
     return relational.window_aggregates(lines, ["l_orderkey"], [F.col("l_linenumber").asc_nulls_last()],

@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loomspark.functions.requests import request_path
+from loomspark.functions.records import decode_records
+from loomspark.functions.requests import malformed_requests, request_path
 from loomspark.functions.rules import MatchRules
 from loomspark.operators.intervals import flag_covered
 from loomspark.plans import crawler, weblog
+from loomspark.session import fresh_path
+from loomspark.sources.files import read_as, write_and_read
 from loomspark.sources.tables import read_table
 
 VISIT_GAP_SECONDS = 1800
@@ -63,6 +66,22 @@ def booking_conversion_job(spark: SparkSession, root: str) -> DataFrame:
     return booking_conversion(weblog.with_cookie_ids(weblog.routed_requests(read_table(spark, root, "request_log"), rules)))
 
 
+def blacklist_from_raw_log_job(spark: SparkSession, root: str) -> DataFrame:
+    """From raw request lines to blacklist entries in one run.
+
+    Processed search requests, malformed lines and the entries by expiry hour are written on the way.
+    """
+    log, match_rules = read_table(spark, root, "request_log"), read_table(spark, root, "match_rules")
+    malformed_requests(log).write.parquet(fresh_path(spark, "malformed-requests"))
+    records = weblog.preprocess_requests(log, match_rules, read_table(spark, root, "parse_rules"))
+    searches = write_and_read(records.where("topic = 'query'").drop("topic"), fresh_path(spark, "query-records"))
+    metrics = crawler.crawler_ip_metrics(decode_records(searches), MatchRules.load(match_rules))
+    entries = crawler.build_blacklist(crawler.score_flows(metrics, crawler.crawler_flows_assembled_job(spark, root)))
+    path = fresh_path(spark, "blacklist")
+    crawler.write_hourly(entries, path, "expires_at")
+    return read_as(entries, path).select(entries.columns)
+
+
 def page_steps(messages: DataFrame, gap_seconds: int = VISIT_GAP_SECONDS, block_seconds: int = 6 * 3600) -> DataFrame:
     """Every step of every visit: ``session_id``, ``from_path``, ``to_path``; null stands for outside.
 

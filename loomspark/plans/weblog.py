@@ -361,14 +361,14 @@ msg AS (
 )"""
 
 
-_IP_NUM_SQL = """CASE WHEN regexp_full_match(remote_addr, '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}')
+IP_NUMBER_SQL = """CASE WHEN regexp_full_match(remote_addr, '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}')
        AND list_max(list_transform(string_split(remote_addr, '.'), lambda x: CAST(x AS INTEGER))) <= 255
   THEN CAST(string_split(remote_addr, '.')[1] AS BIGINT) * 16777216
      + CAST(string_split(remote_addr, '.')[2] AS BIGINT) * 65536
      + CAST(string_split(remote_addr, '.')[3] AS BIGINT) * 256 + CAST(string_split(remote_addr, '.')[4] AS BIGINT) END"""
 
 IP_RANGE_LOOKUP_SQL = "WITH " + PARSED_REQUESTS_SQL + """, ips AS (
-  SELECT DISTINCT remote_addr, """ + _IP_NUM_SQL + """ AS ip_num FROM parsed
+  SELECT DISTINCT remote_addr, """ + IP_NUMBER_SQL + """ AS ip_num FROM parsed
 )
 SELECT ips.remote_addr, ips.ip_num, r.range_id, r.region, r.city
 FROM ips LEFT JOIN ip_ranges r ON ips.ip_num BETWEEN r.start_num AND r.end_num
@@ -376,7 +376,7 @@ FROM ips LEFT JOIN ip_ranges r ON ips.ip_num BETWEEN r.start_num AND r.end_num
 
 HITS_BY_LOCATION_SQL = "WITH " + PARSED_REQUESTS_SQL + """, placed AS (
   SELECT r.longitude, r.latitude FROM parsed p
-  JOIN ip_ranges r ON (""" + _IP_NUM_SQL.replace("remote_addr", "p.remote_addr") + """) BETWEEN r.start_num AND r.end_num
+  JOIN ip_ranges r ON (""" + IP_NUMBER_SQL.replace("remote_addr", "p.remote_addr") + """) BETWEEN r.start_num AND r.end_num
   WHERE r.longitude IS NOT NULL AND r.latitude IS NOT NULL
 ), hits AS (SELECT longitude, latitude, count(*) AS hits FROM placed GROUP BY 1, 2)
 SELECT longitude, latitude, hits,

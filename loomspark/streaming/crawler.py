@@ -10,13 +10,19 @@ which need every IP of the window.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomspark.functions.records import decode_records
 from loomspark.functions.rules import MatchRules
-from loomspark.plans.crawler import RAPID_GAP_MS, WINDOW_SECONDS, with_block_hits
+from loomspark.functions.requests import distinct_messages
+from loomspark.plans.crawler import (
+    RAPID_GAP_MS, WINDOW_SECONDS, build_blacklist, crawler_ip_metrics, expiry, score_flows, with_block_hits)
+from loomspark.session import reliable_checkpoint
 from loomspark.streaming.core import read_latest, run_available, write_batch
+from loomspark.streaming.versions import SLOT, add_to_slots, publish_slots, read_added, read_slots
 
 RECORDS_SCHEMA = "kafka_partition int, kafka_offset bigint, received_at timestamp, record string"
 KEY = ["kafka_partition", "kafka_offset"]
@@ -74,3 +80,59 @@ def read_crawler_metrics(spark: SparkSession, sink_path: str) -> DataFrame:
     return with_block_hits(latest).select(
         "window_start", "remote_addr", "block_hits", "ip_hits", "critical_hits", "agent_variety",
         "min_critical_gap_ms", "rapid_critical", "distinct_trips", "critical_sessions")
+
+
+SLOT_SECONDS = 600
+EVENTS_SCHEMA = ("kafka_partition int, kafka_offset bigint, event_time timestamp, remote_addr string, request string, "
+                 "user_agent string, dep_city string, arr_city string, session_id string")
+SCORES_SCHEMA = ("window_start timestamp, remote_addr string, flow_id bigint, score bigint, threshold double, "
+                 "flagged boolean, hit_rules array<string>, expires_at timestamp")
+BLACKLIST_SCHEMA = ("key string, remote_addr string, window_start timestamp, flows array<bigint>, max_score bigint, "
+                    "expires_at timestamp")
+
+
+def crawler_scores_stream(records: DataFrame, load_match_rules: Callable[[], DataFrame],
+                          load_flows: Callable[[], DataFrame], folder: str, checkpoint: str,
+                          slot_seconds: int = SLOT_SECONDS) -> None:
+    """Score every IP window and keep the blacklist current, resuming from ``checkpoint``.
+
+    Each batch adds its records to a log cut into stretches of event time, and scores the stretches it touches
+    anew from all their records.  So a late record reopens its own window, however old, and a message delivered again
+    counts once.  Critical pages and assembled flows are loaded for every batch; edits apply from the next one.
+    ``folder`` receives the log, the scores and the blacklist.
+    """
+    if slot_seconds % WINDOW_SECONDS:
+        raise ValueError("a slot must hold whole windows")
+
+    def slot(moment: str) -> Column:
+        return F.floor(F.unix_seconds(moment) / slot_seconds).cast("long")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        names = [part.split()[0] for part in EVENTS_SCHEMA.split(", ")]
+        new = decode_records(batch).where("event_time is not null and remote_addr is not null") \
+            .select(*names, slot("event_time").alias(SLOT))
+        slots = add_to_slots(new, f"{folder}/events", batch_id)
+        if not slots:
+            return
+        stored = read_added(spark, f"{folder}/events", slots, EVENTS_SCHEMA)
+        events = distinct_messages(stored.where(F.col("batch_id") <= batch_id).select(*names))
+        metrics = crawler_ip_metrics(events, MatchRules.load(load_match_rules()))
+        scores = reliable_checkpoint(score_flows(metrics, load_flows()))
+        touched = spark.createDataFrame([(s,) for s in slots], f"{SLOT} long")
+        publish_slots(scores.withColumn("expires_at", F.when(F.col("flagged"), expiry()))
+                      .withColumn(SLOT, slot("window_start")), f"{folder}/scores", batch_id, touched)
+        publish_slots(build_blacklist(scores).withColumn(SLOT, slot("window_start")),
+                      f"{folder}/blacklist", batch_id, touched)
+
+    run_available(records.writeStream.foreachBatch(sink), checkpoint, "crawler-scores")
+
+
+def read_crawler_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The current score of every (window, IP, active flow)."""
+    return read_slots(spark, f"{folder}/scores", SCORES_SCHEMA).drop(SLOT)
+
+
+def read_live_blacklist(spark: SparkSession, folder: str) -> DataFrame:
+    """The current blacklist entries with their expiry."""
+    return read_slots(spark, f"{folder}/blacklist", BLACKLIST_SCHEMA).drop(SLOT)

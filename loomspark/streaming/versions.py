@@ -19,7 +19,7 @@ _LISTED = f"batch_id long, {SLOT} long, filled boolean"
 def publish_slots(rows: DataFrame, path: str, batch_id: int, touched: DataFrame) -> None:
     """Replace the slots listed in ``touched`` by ``rows``, which carry their ``slot``; a slot without rows is emptied."""
     spark = rows.sparkSession
-    data = f"{path}/data/batch-{batch_id}"
+    data = f"{path}/data/batch_id={batch_id}"
     rows.write.mode("overwrite").partitionBy(SLOT).parquet(data)
     filled = spark.read.schema(rows.schema).parquet(data).select(SLOT, F.lit(True).alias("filled")).distinct()
     touched.select(SLOT).distinct().join(filled, SLOT, "left").select(
@@ -30,7 +30,7 @@ def publish_slots(rows: DataFrame, path: str, batch_id: int, touched: DataFrame)
 def read_slots(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
     """The current content of a table, or what it was before a batch; no rows if nothing is published.
 
-    ``schema`` names the columns besides the slot.
+    ``schema`` names the columns besides the slot, which comes last.
     """
     full = f"{schema}, {SLOT} long"
     try:
@@ -43,12 +43,21 @@ def read_slots(spark: SparkSession, path: str, schema: str, before: int | None =
         listed = listed.where(F.col("batch_id") < before)
     current = listed.groupBy(SLOT).agg(F.max(F.struct("batch_id", "filled")).alias("newest")) \
         .where("newest.filled").select("newest.batch_id", SLOT).collect()  # one row per slot
-    folders: dict[int, list[str]] = {}
-    for batch_id, slot in current:
-        folders.setdefault(batch_id, []).append(f"{path}/data/batch-{batch_id}/{SLOT}={slot}")
-    parts = [spark.read.schema(full).option("basePath", f"{path}/data/batch-{batch_id}").parquet(*paths)
-             for batch_id, paths in folders.items()]
-    result = spark.createDataFrame([], full)
-    for part in parts:
-        result = result.unionByName(part)
-    return result
+    if not current:
+        return spark.createDataFrame([], full)
+    folders = [f"{path}/data/batch_id={batch_id}/{SLOT}={slot}" for batch_id, slot in current]
+    return spark.read.schema(full).option("basePath", f"{path}/data").parquet(*folders).drop("batch_id")
+
+
+def add_to_slots(rows: DataFrame, path: str, batch_id: int) -> list[int]:
+    """Add a batch's rows, which carry their ``slot``, to a log that is read slot by slot; returns the slots."""
+    touched = [row[0] for row in rows.select(SLOT).distinct().collect()]
+    rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy(SLOT, "batch_id").parquet(path)
+    return touched
+
+
+def read_added(spark: SparkSession, path: str, slots: list[int], schema: str) -> DataFrame:
+    """All rows that batches have added to some slots, with their ``batch_id``; other slots are not opened."""
+    return spark.read.schema(f"{schema}, {SLOT} long, batch_id long").option("basePath", path) \
+        .parquet(*[f"{path}/{SLOT}={slot}" for slot in slots])

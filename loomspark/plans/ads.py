@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from loomspark.functions.geo import geohash
 from loomspark.functions.requests import ip_to_number
 from loomspark.operators.keyed import upsert_rows
+from loomspark.operators.graph import connected_components
 from loomspark.operators.range_join import range_join
+from loomspark.session import reliable_checkpoint
 from loomspark.sources.files import read_as, write_and_read
 from loomspark.sources.tables import read_table
 
@@ -38,19 +40,24 @@ AD_LOG_COLUMNS = ["uuid", "sessionid", "sdkversion", "adplatformkey", "requestda
 _COPY_ORDER = ["iseffective", "isbilling", "isbid", "iswin"]
 
 
-def one_row_per_event(ad_log: DataFrame) -> DataFrame:
-    """One row per ``uuid``.
+def copy_order(columns: list[str]) -> list[str]:
+    """Columns by which copies of an event are compared: the flags, then the others by name."""
+    return _COPY_ORDER + sorted(c for c in columns if c != "uuid" and c not in _COPY_ORDER)
 
-    Resent events share a uuid; when copies differ, the copy with the largest
-    (iseffective, isbilling, isbid, iswin, then the remaining columns) is
-    kept, so the choice never depends on file order.  ``max`` over a struct is
-    a partial aggregation: a uuid sent many times is reduced before the shuffle.
+
+def one_row_per_event(ad_log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``uuid``, with all columns or just some.
+
+    Resent events share a uuid; when copies differ, the largest by :func:`copy_order` is kept whole, so the
+    choice never depends on file order.  Only the few events that have copies are compared in full width;
+    of the others no more than ``columns`` is read.
     """
-    rest = [c for c in ad_log.columns if c != "uuid" and c not in _COPY_ORDER]
-    packed = F.struct(*[F.col(c) for c in _COPY_ORDER + rest])
-    return ad_log.groupBy("uuid").agg(F.max(packed).alias("_row")).select(
-        "uuid", *[F.col("_row." + c).alias(c) for c in ad_log.columns if c != "uuid"]
-    )
+    kept = ["uuid", *[c for c in columns or ad_log.columns if c != "uuid"]]
+    resent = ad_log.groupBy("uuid").agg(F.count("*").alias("_n")).where("_n > 1").select("uuid")
+    largest = ad_log.join(resent, "uuid", "left_semi").groupBy("uuid") \
+        .agg(F.max(F.struct(*copy_order(ad_log.columns))).alias("_row"))
+    return ad_log.select(*kept).join(resent, "uuid", "left_anti").unionByName(
+        largest.select("uuid", *[F.col("_row." + c).alias(c) for c in kept[1:]]))
 
 
 def enrich_geo(ads: DataFrame, ip_ranges: DataFrame, ip_col: str = "ip") -> DataFrame:
@@ -59,9 +66,9 @@ def enrich_geo(ads: DataFrame, ip_ranges: DataFrame, ip_col: str = "ip") -> Data
     return range_join(keyed, "_ip_num", ip_ranges, GEO_COLUMNS).drop("_ip_num")
 
 
-def stored_ad_table(ad_log: DataFrame, ip_ranges: DataFrame) -> DataFrame:
-    """The ETL output every ad report reads: one enriched row per event."""
-    return enrich_geo(one_row_per_event(ad_log), ip_ranges)
+def stored_ad_table(ad_log: DataFrame, ip_ranges: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One enriched row per event; ``columns`` names those of the log that are needed."""
+    return enrich_geo(one_row_per_event(ad_log, columns and ["ip", *[c for c in columns if c != "ip"]]), ip_ranges)
 
 
 def conform_ad_log(enriched: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -128,6 +135,8 @@ def funnel_measures() -> list[Column]:
     ]
 
 
+FUNNEL_INPUTS = ["iseffective", "isbilling", "adplatformproviderid", "iswin", "adorderid", "adcreativeid", "requestmode",
+                 "processnode", "isbid", "winprice", "adpayment"]
 FUNNEL_COLUMNS = ["orginal_req_cnt", "valid_req_cnt", "ad_req_cnt", "join_rtx_cnt", "success_rtx_cnt",
                   "ad_show_cnt", "ad_click_cnt", "media_show_cnt", "media_click_cnt", "dsp_pay_money",
                   "dsp_cost_money"]
@@ -273,8 +282,11 @@ def _lookup(ads: DataFrame, table: DataFrame, ad_col: str, out: str) -> DataFram
     return ads.join(t, ads[ad_col] == t["_k"], "left").drop("_k")
 
 
-def audience_tags(ads: DataFrame, area_dim: DataFrame, dict_pairs: DataFrame) -> DataFrame:
-    """Per event, the map of audience tags to 1.0.
+TAG_COLUMNS = ["adspacetype", "channelid", "keywords", "sex", "age", "appid", *DEVICE_DEFAULTS]
+
+
+def audience_tags(ads: DataFrame, area_dim: DataFrame, dict_pairs: DataFrame, keep: tuple = ()) -> DataFrame:
+    """Per event, the map of audience tags to 1.0, besides the columns to ``keep``.
 
     Dictionaries are aggregated to one row per key before joining, so an event
     row never multiplies and no regrouping by uuid is needed afterwards.
@@ -309,7 +321,7 @@ def audience_tags(ads: DataFrame, area_dim: DataFrame, dict_pairs: DataFrame) ->
     )
     distinct_tags = F.array_distinct(F.array_compact(tags))
     return df.select(
-        "uuid",
+        "uuid", *keep,
         F.map_from_entries(F.transform(distinct_tags, lambda t: F.struct(t, F.lit(1.0)))).alias("tags"),
     )
 
@@ -318,12 +330,45 @@ DEVICE_ID_COLUMNS = ["imei", "imeimd5", "imeisha1", "mac", "macmd5", "macsha1",
                      "openudidsha1", "idfa", "idfamd5", "idfasha1"]
 
 
+def identifiers() -> Column:
+    """The non-blank device identifiers of an event as name and value."""
+    entries = F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).alias("v")) for c in DEVICE_ID_COLUMNS])
+    return F.filter(entries, lambda e: e["v"].isNotNull() & ~e["v"].rlike("^\\s*$"))
+
+
 def device_ids(ad_log: DataFrame) -> DataFrame:
     """Per event, the map of non-blank device identifiers under their column names."""
-    events = ad_log.dropDuplicates(["uuid"])
-    entries = F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).alias("v")) for c in DEVICE_ID_COLUMNS])
-    kept = F.filter(entries, lambda e: e["v"].isNotNull() & ~e["v"].rlike("^\\s*$"))
-    return events.select("uuid", F.map_from_entries(kept).alias("ids"))
+    return ad_log.dropDuplicates(["uuid"]).select("uuid", F.map_from_entries(identifiers()).alias("ids"))
+
+
+def audience_tag_report(tagged: DataFrame) -> DataFrame:
+    """Per audience tag, the events that have it, and those of them shown and clicked."""
+    effective = F.col("iseffective") == 1
+    return tagged.select("iseffective", "requestmode", F.explode(F.map_keys("tags")).alias("tag")).groupBy("tag").agg(
+        F.count("*").alias("events"), F.count_if(effective & (F.col("requestmode") == 2)).alias("shows"),
+        F.count_if(effective & (F.col("requestmode") == 3)).alias("clicks"))
+
+
+def audience_profiles(tagged: DataFrame) -> DataFrame:
+    """Events that share a device, directly or through others, as one profile with its identifiers and tag counts.
+
+    ``tagged`` has ``uuid``, ``tags`` and ``ids`` (identifiers as name:value).  Events are linked to the smallest event of
+    each identifier, so one that very many share makes no more links than it has events.
+    """
+    owned = tagged.select("uuid", F.explode("ids").alias("id"))
+    first = owned.groupBy("id").agg(F.min("uuid").alias("first"))
+    groups = connected_components(owned.join(first, "id").select("uuid", "first").where("uuid != first"))
+    member = tagged.join(groups.withColumnRenamed("node", "uuid"), "uuid", "left") \
+        .withColumn("profile_id", F.coalesce("component", "uuid"))
+    events = member.groupBy("profile_id").agg(F.count("*").alias("events"))
+    ids = member.select("profile_id", F.explode("ids").alias("id")).distinct() \
+        .groupBy("profile_id").agg(F.array_sort(F.collect_list("id")).alias("ids"))
+    tags = member.select("profile_id", F.explode(F.map_keys("tags")).alias("tag")) \
+        .groupBy("profile_id", "tag").agg(F.count("*").cast("double").alias("n")) \
+        .groupBy("profile_id").agg(F.map_from_entries(F.collect_list(F.struct("tag", "n"))).alias("tags"))
+    return events.join(ids, "profile_id", "left").join(tags, "profile_id", "left").select(
+        "profile_id", "events", F.coalesce("ids", F.array().cast("array<string>")).alias("ids"),
+        F.coalesce("tags", F.create_map().cast("map<string,double>")).alias("tags"))
 
 
 def region_hierarchy(ip_ranges: DataFrame) -> DataFrame:
@@ -351,16 +396,27 @@ def _stored(spark: SparkSession, root: str) -> DataFrame:
     return read_as(with_day(stored), path)
 
 
+def _events(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    """The stored table's rows with just the columns of one report, straight from the log."""
+    return stored_ad_table(read_table(spark, root, "ad_log"), read_table(spark, root, "ip_ranges"), columns)
+
+
+def _tagged(spark: SparkSession, root: str, keep: list[str]) -> DataFrame:
+    """Every event with its audience tags and some columns of the log."""
+    pairs, _ = parse_dictionary(read_table(spark, root, "ad_dicts"))
+    return audience_tags(_events(spark, root, [*TAG_COLUMNS, *keep]), read_table(spark, root, "area_dim"), pairs, tuple(keep))
+
+
 def ad_region_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return region_report(_stored(spark, root))
+    return region_report(_events(spark, root, ["ip"]))
 
 
 def ad_funnel_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return ad_funnel(_stored(spark, root))
+    return ad_funnel(_events(spark, root, FUNNEL_INPUTS))
 
 
 def ad_funnel_rates_job(spark: SparkSession, root: str) -> DataFrame:
-    return ad_funnel_rates(ad_funnel(_stored(spark, root)))
+    return ad_funnel_rates(ad_funnel(_events(spark, root, FUNNEL_INPUTS)))
 
 
 def daily_ad_reports_job(spark: SparkSession, root: str) -> DataFrame:
@@ -376,20 +432,30 @@ def daily_ad_reports_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def area_dimension_build_job(spark: SparkSession, root: str) -> DataFrame:
-    return build_area_dimension(_stored(spark, root), read_table(spark, root, "geocode_replies"))
+    return build_area_dimension(_events(spark, root, ["ip"]), read_table(spark, root, "geocode_replies"))
 
 
 def area_dimension_extend_job(spark: SparkSession, root: str) -> DataFrame:
     """The upserted area dimension, written as the new stored table and read back."""
     from loomspark.session import fresh_path
-    extended = extend_area_dimension(read_table(spark, root, "area_dim"), _stored(spark, root),
+    extended = extend_area_dimension(read_table(spark, root, "area_dim"), _events(spark, root, ["ip"]),
                                      read_table(spark, root, "geocode_replies"))
     return write_and_read(extended, fresh_path(spark, "area-dim"))
 
 
 def audience_tags_job(spark: SparkSession, root: str) -> DataFrame:
-    pairs, _ = parse_dictionary(read_table(spark, root, "ad_dicts"))
-    return audience_tags(_stored(spark, root), read_table(spark, root, "area_dim"), pairs)
+    return _tagged(spark, root, [])
+
+
+def audience_tag_report_job(spark: SparkSession, root: str) -> DataFrame:
+    return audience_tag_report(_tagged(spark, root, ["iseffective", "requestmode"]))
+
+
+def audience_profiles_job(spark: SparkSession, root: str) -> DataFrame:
+    """Audience profiles of all ad events, from one tagged copy of them."""
+    ids = F.transform(identifiers(), lambda e: F.concat(e["k"], F.lit(":"), e["v"]))
+    tagged = _tagged(spark, root, DEVICE_ID_COLUMNS).select("uuid", "tags", ids.alias("ids"))
+    return audience_profiles(reliable_checkpoint(tagged))
 
 
 def device_ids_job(spark: SparkSession, root: str) -> DataFrame:
@@ -415,7 +481,7 @@ _STORED_AD_SQL = """
 one AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT *, row_number() OVER (PARTITION BY uuid ORDER BY """ + ", ".join(
-        f"{c} DESC NULLS LAST" for c in _COPY_ORDER + [c for c in AD_LOG_COLUMNS if c != "uuid" and c not in _COPY_ORDER]) + """) AS rn
+        f"{c} DESC NULLS LAST" for c in copy_order(AD_LOG_COLUMNS)) + """) AS rn
     FROM ad_log) WHERE rn = 1
 ), num AS (
   SELECT *, CASE WHEN regexp_full_match(ip, '[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}\\.[0-9]{1,3}')

@@ -237,6 +237,32 @@ def test_licences_come_from_the_text_or_the_nearest_directory(spark, nothing):
     assert license_scan.scan_licences(nothing.withColumn("path", F.lit("x"))).count() == 0
 
 
+@pytest.mark.parametrize("scattered", [False, True])
+def test_related_licences_are_told_apart(spark, scattered):
+    """Notices in the wording that projects use; names and years are made up."""
+    bsd = ("Copyright 2031 A. Nobody\n\nRedistribution and use in source and binary forms, with or without\nmodification, are "
+           "permitted provided that the following conditions are met:\n\n1. Keep this notice.\n")
+    texts = {
+        "LGPL-3.0": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                    "General Public License, version 3.",
+        "AGPL-3.0": "GNU AFFERO GENERAL PUBLIC LICENSE\n   Version 3, 19 November 2007\n\nPreamble",
+        "GPL-3.0": "GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nPreamble",
+        "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
+        "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.", "CC-BY-4.0": "Licensed under CC BY 4.0.",
+        "MPL-2.0": "Mozilla Public License Version 2.0\n==================================",
+        "BSD-2-Clause": bsd.replace("without\n", "without "),
+        "BSD-3-Clause": bsd.replace("without\n", "without ") + "3. Neither the name of the copyright holder nor the names of its contributors may be "
+                        "used to endorse or promote products derived from this software without specific prior written permission.",
+        "Apache-2.0": "// SPDX-License-Identifier: Apache-2.0\nint x;",
+        "unknown": "Licensed under the Grand Imaginary License, version 9.", "unknown ": "Licensed under CC BY 3.0.",
+    }
+    rows = [(n, f"{n}/LICENSE" if scattered else f"src/{n}.c", text) for n, text in enumerate(texts.values())]
+    rows += [(-1, "LICENSE", "Released under the MIT License.")] * 2 + [(-2, "src/plain.c", "int main;")]
+    found = license_scan.scan_licences(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()
+    assert {r.doc_id: r.licence for r in found} == {-1: "MIT", -2: "MIT", **{n: name.strip() for n, name in enumerate(texts)}}
+    assert len(found) == len(rows)
+
+
 def test_digest_of_no_words_is_that_of_an_empty_text(spark):
     row = repeated_passages.remove_repeated_passages(spark.createDataFrame([(1, None)], "doc_id long, text string"))
     assert row.select(F.sha2("kept_text", 256)).first()[0] == hashlib.sha256(b"").hexdigest()

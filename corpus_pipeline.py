@@ -41,8 +41,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by the name of its kind."""
-    found = find_personal_data(docs, fit_span_model(docs), spans_col="_spans")
-    return found.withColumn("text", redact(F.col("text"), F.col("_spans"))) \
+    spans = "spans"
+    while spans in docs.columns:
+        spans = f"_{spans}"
+    found = find_personal_data(docs, fit_span_model(docs), spans_col=spans)
+    return found.withColumn("text", redact(F.col("text"), F.col(spans))) \
         .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 
 from loomspark.llm.word_hashes import row_slices, text_bytes
 
-WORDS_KEPT = 1_500_000
-SLICE_BYTES = 1 << 23
+WORDS_KEPT = 500_000
+SLICE_BYTES = 1 << 22
 
 _SPACE = r"[\s\v\pZ\x{85}\x{1c}-\x{1f}]"
 #: Texts in which a run of spaces can be a token, or that hold a character used below.

@@ -61,13 +61,16 @@ CUE = "(?i)licen[cs]|redistribut|permission (?:is hereby|to use)|endorse or prom
 #: What puts a text under some licence, whichever it is.
 GRANT = r"(?i)\b(?:licen[cs]ed|released|distributed|published|available) under\b.*\b(?:licen[cs]e|cc)\b|SPDX-License-Identifier:"
 LICENCE_FILE = "(?i)^(?:licen[cs]e|copying)(?:[.].*)?$"
+#: Longest line of a title.
+TITLE_CHARS = 80
 WORD = "[a-z0-9]+(?:[.][0-9]+)*"
 
 
 def _passages(text: Column) -> Column:
-    """Distinct lines, pairs of lines and sentences that mention a licence."""
+    """Distinct lines, sentences and two-line titles that mention a licence."""
     lines = F.split(text, "\n")
-    pairs = F.zip_with(lines, F.slice(lines, 2, F.size(lines)), lambda line, after: F.concat_ws(" ", line, after))
+    pairs = F.zip_with(lines, F.slice(lines, 2, F.size(lines)), lambda line, after: F.when(
+        (F.length(line) <= TITLE_CHARS) & (F.length(after) <= TITLE_CHARS), F.concat(line, F.lit(" "), after)))
     parts = F.concat(lines, pairs, F.split(text, "\n|(?<=[.!?;])\\s+"), F.split(text, r"\n\s*\n|(?<=[.!?;:])\s+"))
     return F.array_distinct(F.filter(parts, lambda part: part.rlike(CUE)))
 

@@ -28,11 +28,15 @@ def read_json(spark: SparkSession, path: str, schema: str | None = None) -> Data
 def read_whole_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """One unsplit record per file, empty files included: ``path``, ``content`` (bytes) and ``size``.
 
-    DataFrame file sources skip zero-length files, so the files are read with ``binaryFiles``.
+    The ``binaryFile`` source lists empty files but returns no record for them, so they are added from its listing.
     """
-    rdd = spark.sparkContext.binaryFiles(f"{path.rstrip('/')}/{glob}" if glob else path)
-    records = rdd.map(lambda item: (item[0], bytes(item[1]), len(item[1])))
-    return spark.createDataFrame(records, "path string, content binary, size bigint")
+    source = spark.read.format("binaryFile").load(f"{path.rstrip('/')}/{glob}" if glob else path)
+    filled = source.select("path", "content", F.col("length").alias("size"))
+    names = spark.createDataFrame([(name,) for name in source.inputFiles()], "name string")
+    # Listed names are URL-encoded, except for a plus sign.
+    plain = F.regexp_replace(F.url_decode(F.replace("name", F.lit("+"), F.lit("%2B"))), "^file:///", "file:/")
+    empty = names.select(plain.alias("path")).join(source.select("path"), "path", "left_anti")
+    return filled.unionByName(empty.select("path", F.lit(b"").alias("content"), F.lit(0).cast("long").alias("size")))
 
 
 def read_as(written: DataFrame, path: str) -> DataFrame:
@@ -53,23 +57,16 @@ def compact_small_files(spark: SparkSession, src: str, dst: str, files_per_outpu
                         relative_to: str | None = None, min_partitions: int | None = None) -> None:
     """Pack many small files into (path, bytes, size) records in a few large Parquet files.
 
-    DataFrame file sources skip zero-length files, which would lose empty
-    files from the pack, so the files are read with ``binaryFiles``, which
-    returns every file as one record; reading is spread over the cluster in
-    combined splits.  Each reading task writes its records straight out, at
-    most ``files_per_output`` per file, so there is no extra pass or shuffle.
-    Paths are stored relative to ``relative_to`` when given.
+    Every file becomes one record, empty ones included.  A reading task takes only a few dozen files, so the records are
+    gathered into partitions of the advisory size (or ``min_partitions``) before they are written, at most
+    ``files_per_output`` per file.  Paths are stored relative to ``relative_to`` when given.
     """
-    prefix = None if relative_to is None else relative_to.rstrip("/") + "/"
-
-    def to_record(item):
-        path, content = item
-        if prefix is not None and prefix in path:
-            path = path.split(prefix, 1)[1]
-        return path, bytes(content), len(content)
-
-    rdd = spark.sparkContext.binaryFiles(src, min_partitions or spark.sparkContext.defaultParallelism)
-    files = spark.createDataFrame(rdd.map(to_record), "path string, content binary, size bigint")
+    files = read_whole_files(spark, src)
+    if relative_to is not None:
+        prefix = F.lit(relative_to.rstrip("/") + "/")
+        inside = F.substr("path", F.instr("path", prefix) + F.length(prefix))
+        files = files.withColumn("path", F.when(F.contains("path", prefix), inside).otherwise(F.col("path")))
+    files = files.repartition(min_partitions) if min_partitions else files.hint("rebalance")
     files.write.mode("overwrite").option("maxRecordsPerFile", files_per_output).parquet(dst)
 
 

@@ -10,7 +10,7 @@ from loomspark.functions.parsing import xml_ok, xml_texts
 from loomspark.functions.rules import MatchRules
 from loomspark.operators.relational import write_buckets
 from loomspark.plans import ads
-from loomspark.sources.files import read_as, read_whole_files
+from loomspark.sources.files import compact_small_files, read_as, read_packed_files, read_whole_files
 from loomspark.sources.tables import read_table
 from loomspark.streaming.core import batch_sink, file_stream, read_sink, run_available
 from loomspark.streaming.requests import RAW_SCHEMA, distinct_stream_messages
@@ -89,3 +89,17 @@ def test_xml_with_anything_beside_its_root_is_unparsable(spark):
     body = F.col("body")
     got = {r.id: r.names for r in rows.select("id", xml_texts(body, "/page/p/n", xml_ok(body)).alias("names")).collect()}
     assert got == {0: ["Ann", "", "", "Bo"], **{n: None for n in range(1, 7)}}
+
+
+def test_small_files_are_packed_by_several_tasks(spark, tmp_path):
+    source = tmp_path / "many files"
+    source.mkdir()
+    contents = {f"file {i}+é%20.txt": b"" if i % 50 == 0 else b"\xff%d" % i for i in range(150)}
+    for name, content in contents.items():
+        (source / name).write_bytes(content)
+    assert read_whole_files(spark, str(source)).rdd.getNumPartitions() > 3
+    compact_small_files(spark, str(source), str(tmp_path / "packed"), relative_to=str(source))
+    packed = read_packed_files(spark, str(tmp_path / "packed")).collect()
+    assert len(packed) == 150 and {r.path: bytes(r.content) for r in packed} == contents
+    assert all(r.size == len(r.content) for r in packed)
+    assert len(list((tmp_path / "packed").glob("part-*"))) < 5

@@ -10,7 +10,7 @@ from loomspark.functions.records import RECORD_FIELDS
 from loomspark.plans.io_jobs import DERBY, jdbc_url_for
 from loomspark.session import fresh_path
 from loomspark.sources import catalog
-from loomspark.streaming import crawler, versions
+from loomspark.streaming import crawler, events, versions
 from loomspark.streaming.core import file_stream
 
 START = dt.datetime(2024, 3, 4, 8, tzinfo=dt.timezone.utc)
@@ -97,3 +97,22 @@ def test_database_batch_is_appended_once(spark, monkeypatch):
     assert catalog.append_once(rows, url, "COUNTS", 5, DERBY)
     assert sorted(tuple(r) for r in catalog.read_jdbc(spark, url, "COUNTS", DERBY).collect()) == \
         [("a", 1), ("a", 1), ("b", 2), ("b", 2)]
+
+
+def test_users_totals_continue_after_a_restart(spark):
+    source, sink, checkpoint = (fresh_path(spark, name) for name in ("events", "totals", "checkpoint"))
+
+    def send(*rows):
+        spark.createDataFrame([(i, dt.datetime(2024, 3, 4) + dt.timedelta(seconds=second), user, "view", value, None)
+                               for i, (second, user, value) in enumerate(rows)], events.EVENTS_SCHEMA) \
+            .coalesce(1).write.mode("append").parquet(source)
+        events.cumulative_window_totals(file_stream(spark, source, events.EVENTS_SCHEMA), sink, checkpoint)
+        found = events.read_cumulative_window_totals(spark, sink).collect()
+        return sorted((r.user_id, r.window_start.second, r.window_total, r.running_total) for r in found)
+
+    # The events without a user only move the time on.
+    first = [(1, 0, 3.0, 3.0), (1, 5, 4.0, 7.0), (2, 0, 0.0, 0.0)]
+    assert send((1, 1, 1.0), (2, 1, 2.0), (6, 1, 4.0), (3, 2, None), (20, None, 9.0)) == first
+    assert send((21, 1, 8.0), (40, None, 9.0)) == sorted([*first, (1, 20, 8.0, 15.0)])
+    kept = versions.read_slots(spark, f"{checkpoint}/user-totals", events.USER_TOTALS).collect()
+    assert sorted((r.user_id, r.window_total) for r in kept) == [(1, 15.0), (2, 0.0)]

@@ -45,17 +45,21 @@ def global_positions(df: DataFrame, order: list, name: str = "pos") -> DataFrame
 def positions_within(df: DataFrame, group_cols: list[str], order: list, name: str = "pos") -> DataFrame:
     """1-based position of each row within its group, for groups too large for one task.
 
-    Rows get a global position over (group, order); subtracting the first
-    position of each group restarts the count.  The per-group start is a
-    partial aggregation with one row per group.
+    Rows are range-partitioned and sorted by (group, order) and written once, as in :func:`global_positions`.  A
+    group's rows in one partition are counted on from those in the partitions before.  These counts are joined by
+    partition and group, so that no task reads the whole of a large group.
     """
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + _order_cols(order)
-    ranked = global_positions(df, keys, "_g")
-    starts = ranked.groupBy(*group_cols).agg(F.min("_g").alias("_start")) \
-        .select(*[F.col(c).alias("_s_" + c) for c in group_cols], "_start")
-    cond = [F.col(c).eqNullSafe(F.col("_s_" + c)) for c in group_cols]
-    return ranked.join(starts, cond, "inner").select(
-        *df.columns, (F.col("_g") - F.col("_start") + 1).cast("bigint").alias(name)
+    placed = reliable_checkpoint(
+        df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_row", F.monotonically_increasing_id())) \
+        .withColumn("_pid", F.shiftright("_row", PARTITION_SHIFT))
+    parts_before = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_pid", *group_cols).agg(F.min("_row").alias("_first"), F.count("*").alias("_n")).select(
+        F.col("_pid").alias("_p"), *[F.col(c).alias("_s_" + c) for c in group_cols],
+        (F.col("_first") - F.coalesce(F.sum("_n").over(parts_before), F.lit(0))).alias("_start"))
+    cond = [F.col("_pid") == F.col("_p"), *[F.col(c).eqNullSafe(F.col("_s_" + c)) for c in group_cols]]
+    return placed.join(starts, cond, "inner").select(
+        *df.columns, (F.col("_row") - F.col("_start") + 1).cast("bigint").alias(name)
     )
 
 

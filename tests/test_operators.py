@@ -57,6 +57,23 @@ def test_positions_within_groups(spark):
     assert got == expected
 
 
+def test_positions_within_one_large_group_use_many_tasks(spark):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        df = spark.range(20_000).select(F.lit("all").alias("g"), "id")
+        ranked = ranking.positions_within(df, ["g"], [F.col("id").desc()], "pos")
+        rows = ranked.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted((r.id, r.pos) for r in rows) == [(i, 20_000 - i) for i in range(20_000)]
+    tasks = [r.task for r in rows]
+    assert max(tasks.count(task) for task in set(tasks)) < 15_000
+
+
 def test_keyed_operations(spark):
     base = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, v string")
     new = spark.createDataFrame([(2, "B"), (4, "D")], "k int, v string")

@@ -279,9 +279,13 @@ def json_to_map(payload: Column) -> Column:
         return F.transform(F.regexp_extract_all(payload, F.lit(_JSON_MEMBER), F.lit(group)), _json_text)
 
     entries = F.arrays_zip(members(1).alias("name"), members(2).alias("text"))
-    last = F.filter(entries, lambda entry, i: ~F.exists(
-        F.slice(entries, i + 2, F.size(entries)), lambda later: later["name"] == entry["name"]))
-    return F.when(payload.rlike(_JSON_OBJECT), F.map_from_entries(last))
+
+    def last_of_each_name(found: Column) -> Column:
+        return F.filter(found, lambda entry, i: ~F.exists(
+            F.slice(found, i + 2, F.size(found)), lambda later: later["name"] == entry["name"]))
+
+    # As an element of an array the members are read once, not again for each of them.
+    return F.when(payload.rlike(_JSON_OBJECT), F.map_from_entries(F.transform(F.array(entries), last_of_each_name)[0]))
 
 
 def cut_element(body: Column, tag: str) -> Column:

@@ -39,6 +39,11 @@ def test_json_objects_become_maps(spark):
     assert found == {n: strict_map(text) for n, text in enumerate(texts)}
 
 
+def test_members_of_a_json_object_are_read_once(spark):
+    plan = spark.range(1).select(json_to_map(F.col("id").cast("string")).alias("fields"))._jdf.queryExecution().analyzed().toString()
+    assert plan.count("arrays_zip(") == 1
+
+
 def test_xml_payloads_are_cut_out_and_numbered(spark):
     bodies = {
         "q=<page><SEGTYPE>R</SEGTYPE><p><l>A</l></p><p><l/></p><p><l>C &amp; D</l></p></page> <page>": ("RoundTrip", {"l0": "A", "l1": "", "l2": "C & D"}),

@@ -101,8 +101,11 @@ def filter_rows_by_column(cells: DataFrame, family: str, qualifier: str, value:
 
 def delete_newest(cells: DataFrame, targets: DataFrame) -> DataFrame:
     """Remove the newest version of each targeted (row, family, qualifier); older versions show again."""
-    t = targets.select(*COLUMN_KEY).distinct()
-    newest = cells.join(t, COLUMN_KEY, "left_semi").groupBy(*COLUMN_KEY).agg(F.max("version").alias("version"))
+    # One aggregation finds the targeted cells and their newest versions, so only the removal itself needs a join.
+    marked = cells.select(*COLUMN_KEY, "version", F.lit(False).alias("_target")).unionByName(
+        targets.select(*COLUMN_KEY, F.lit(None).cast(cells.schema["version"].dataType).alias("version"), F.lit(True).alias("_target")))
+    newest = marked.groupBy(*COLUMN_KEY).agg(F.max("version").alias("version"), F.max("_target").alias("_target")) \
+        .filter("_target").drop("_target")
     return cells.join(newest, [*COLUMN_KEY, "version"], "left_anti")
 
 

@@ -79,3 +79,15 @@ def test_user_function_by_name_and_on_a_column(spark):
     spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{path}/documents.parquet")
     found = {r.doc_id: (r.by_sql, r.by_column) for r in batch.user_function_calls_job(spark, path).collect()}
     assert found == {n: (text and text.upper(),) * 2 if text else (text, text) for n, text in enumerate(texts)}
+
+
+def test_deleting_newest_versions_takes_one_join(spark):
+    schema = "row_key string, family string, qualifier string, value string, version long"
+    rows = [("a", "f", "q", "old", 1), ("a", "f", "q", "new", 2), ("a", "f", "q", "newer twin", 2), ("a", "f", "r", "other", 5),
+            ("b", "f", "q", "only", 1), (None, "f", "q", "no key", 1)]
+    table = spark.createDataFrame(rows, schema)
+    targets = table.where("qualifier = 'q' and (row_key = 'a' or row_key is null)").unionByName(
+        spark.createDataFrame([("absent", "f", "q", "", 1)], schema))
+    left = cells.delete_newest(table, targets).select(*cells.CELL_COLUMNS)
+    assert {tuple(r) for r in left.collect()} == {rows[0], *rows[3:]}
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1

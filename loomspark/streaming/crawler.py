@@ -120,8 +120,9 @@ def crawler_scores_stream(records: DataFrame, load_match_rules: Callable[[], Dat
         metrics = crawler_ip_metrics(events, MatchRules.load(load_match_rules()))
         scores = reliable_checkpoint(score_flows(metrics, load_flows()))
         touched = spark.createDataFrame([(s,) for s in slots], f"{SLOT} long")
+        # Brought together by slot, the scores take one file for each slot and not one for every task.
         publish_slots(scores.withColumn("expires_at", F.when(F.col("flagged"), expiry()))
-                      .withColumn(SLOT, slot("window_start")), f"{folder}/scores", batch_id, touched)
+                      .withColumn(SLOT, slot("window_start")).repartition(SLOT), f"{folder}/scores", batch_id, touched)
         publish_slots(build_blacklist(scores).withColumn(SLOT, slot("window_start")),
                       f"{folder}/blacklist", batch_id, touched)
 

@@ -50,9 +50,12 @@ def read_slots(spark: SparkSession, path: str, schema: str, before: int | None =
 
 
 def add_to_slots(rows: DataFrame, path: str, batch_id: int) -> list[int]:
-    """Add a batch's rows, which carry their ``slot``, to a log that is read slot by slot; returns the slots."""
+    """Add a batch's rows, which carry their ``slot``, to a log that is read slot by slot; returns the slots.
+
+    Rows of a slot are brought together first, so a batch adds one file to each slot rather than one for every task.
+    """
     touched = [row[0] for row in rows.select(SLOT).distinct().collect()]
-    rows.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
+    rows.repartition(SLOT).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").partitionBy(SLOT, "batch_id").parquet(path)
     return touched
 

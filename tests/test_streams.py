@@ -37,6 +37,15 @@ def test_newest_version_of_each_slot_counts(spark):
     assert read() == [("again", 1), ("c", 2), ("d", -3)]
 
 
+def test_a_batch_adds_one_file_to_each_slot(spark):
+    path = fresh_path(spark, "log")
+    rows = spark.range(0, 300, numPartitions=4).selectExpr("id", "id % 3 as slot")
+    assert sorted(versions.add_to_slots(rows, path, 5)) == [0, 1, 2]
+    stored = versions.read_added(spark, path, [0, 1, 2], "id long")
+    assert len(stored.inputFiles()) == 3
+    assert sorted((r.id, r.slot, r.batch_id) for r in stored.collect()) == [(i, i % 3, 5) for i in range(300)]
+
+
 def record(ip: str, second: int) -> str:
     values = {"source": "NULL", "method": "GET", "request": "GET /buy HTTP/1.1", "remote_addr": ip, "user_agent": "agent",
               "time_iso": (START + dt.timedelta(seconds=second)).strftime("%Y-%m-%dT%H:%M:%S+00:00")}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 
@@ -11,7 +12,7 @@ from loomspark.plans.io_jobs import DERBY, jdbc_url_for
 from loomspark.session import fresh_path
 from loomspark.sources import catalog
 from loomspark.streaming import crawler, events, versions
-from loomspark.streaming.core import file_stream
+from loomspark.streaming.core import WINDOW_PARTITIONS, file_stream
 
 START = dt.datetime(2024, 3, 4, 8, tzinfo=dt.timezone.utc)
 
@@ -46,6 +47,24 @@ def test_a_batch_adds_one_file_to_each_slot(spark):
     assert sorted((r.id, r.slot, r.batch_id) for r in stored.collect()) == [(i, i % 3, 5) for i in range(300)]
 
 
+@pytest.mark.parametrize("job", [
+    lambda rows, sink, checkpoint: events.windowed_type_counts(rows, sink, checkpoint, "3 seconds"),
+])
+def test_windows_keep_their_state_in_few_partitions(spark, job):
+    source, sink, checkpoint = (fresh_path(spark, name) for name in ("events", "windows", "checkpoint"))
+    spark.createDataFrame([(1, dt.datetime(2024, 3, 4), 1, "view", 1.0, None)], events.EVENTS_SCHEMA) \
+        .write.parquet(source)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        job(file_stream(spark, source, events.EVENTS_SCHEMA, 100), sink, checkpoint)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    kept = [name for name in os.listdir(f"{checkpoint}/state/0") if name.isdigit()]
+    assert len(kept) == WINDOW_PARTITIONS
+
+
 def record(ip: str, second: int) -> str:
     values = {"source": "NULL", "method": "GET", "request": "GET /buy HTTP/1.1", "remote_addr": ip, "user_agent": "agent",
               "time_iso": (START + dt.timedelta(seconds=second)).strftime("%Y-%m-%dT%H:%M:%S+00:00")}

@@ -49,6 +49,7 @@ def test_a_batch_adds_one_file_to_each_slot(spark):
 
 @pytest.mark.parametrize("job", [
     lambda rows, sink, checkpoint: events.windowed_type_counts(rows, sink, checkpoint, "3 seconds"),
+    lambda rows, sink, checkpoint: events.user_window_stats(rows.sparkSession, rows, sink, checkpoint),
 ])
 def test_windows_keep_their_state_in_few_partitions(spark, job):
     source, sink, checkpoint = (fresh_path(spark, name) for name in ("events", "windows", "checkpoint"))

@@ -11,7 +11,7 @@ from loomspark.functions.records import RECORD_FIELDS
 from loomspark.plans.io_jobs import DERBY, jdbc_url_for
 from loomspark.session import fresh_path
 from loomspark.sources import catalog
-from loomspark.streaming import crawler, events, versions
+from loomspark.streaming import crawler, events, requests, versions
 from loomspark.streaming.core import WINDOW_PARTITIONS, file_stream
 
 START = dt.datetime(2024, 3, 4, 8, tzinfo=dt.timezone.utc)
@@ -50,6 +50,9 @@ def test_a_batch_adds_one_file_to_each_slot(spark):
 @pytest.mark.parametrize("job", [
     lambda rows, sink, checkpoint: events.windowed_type_counts(rows, sink, checkpoint, "3 seconds"),
     lambda rows, sink, checkpoint: events.user_window_stats(rows.sparkSession, rows, sink, checkpoint),
+    lambda rows, sink, checkpoint: requests.request_window_counts(
+        rows.selectExpr("0 as kafka_partition", "event_id as kafka_offset", "cast(ts as timestamp) as received_at",
+                        "event_type as line"), sink, checkpoint, "60 seconds", "path", "20 seconds"),
 ])
 def test_windows_keep_their_state_in_few_partitions(spark, job):
     source, sink, checkpoint = (fresh_path(spark, name) for name in ("events", "windows", "checkpoint"))

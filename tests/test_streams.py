@@ -69,6 +69,29 @@ def test_windows_keep_their_state_in_few_partitions(spark, job):
     assert len(kept) == WINDOW_PARTITIONS
 
 
+def test_lines_are_split_once_for_both_tables(spark, monkeypatch):
+    source, parsed, rejects, checkpoint = (fresh_path(spark, name) for name in ("log", "parsed", "rejects", "checkpoint"))
+    good = "#CS#".join(["t", "GET / HTTP/1.1", "", "", "", "", "10.0.0.1", "", "2024-03-04T08:00:00+00:00", "", "", " 7 "])
+    lines = [good, good, "too#CS#short", good[:-3] + "many", None]
+    spark.createDataFrame([(0, i // 2 if i < 2 else i, START, line) for i, line in enumerate(lines)], requests.RAW_SCHEMA) \
+        .write.parquet(source)
+    plans, write = [], requests.write_batch
+
+    def noted(df, *rest):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, *rest)
+
+    monkeypatch.setattr(requests, "write_batch", noted)
+    requests.ingest_requests(file_stream(spark, source, requests.RAW_SCHEMA, 100), parsed, rejects, checkpoint)
+    after_reuse = [plan.partition("InMemoryRelation") for plan in plans]
+    assert [("split(" in above, "split(" in below) for above, _, below in after_reuse] == [(False, True)] * 2
+    found = requests.read_parsed(spark, parsed).collect()
+    assert [(r.kafka_offset, r.request_method, r.connections_active) for r in found] == [(0, "", 7)]
+    assert found[0].event_time is not None and "line" not in found[0]
+    assert sorted(tuple(r) for r in requests.read_rejects(spark, rejects).collect()) == \
+        [(0, 2, lines[2], "field_count"), (0, 3, lines[3], "connections"), (0, 4, None, "connections")]
+
+
 def record(ip: str, second: int) -> str:
     values = {"source": "NULL", "method": "GET", "request": "GET /buy HTTP/1.1", "remote_addr": ip, "user_agent": "agent",
               "time_iso": (START + dt.timedelta(seconds=second)).strftime("%Y-%m-%dT%H:%M:%S+00:00")}

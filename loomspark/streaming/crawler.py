@@ -35,13 +35,15 @@ def _pairs(sorted_arr: Column, step) -> Column:
 
 
 def indicators_from_state(df: DataFrame, gap_ms: int = RAPID_GAP_MS) -> DataFrame:
-    """Indicators of updated (window, IP) rows from their aggregated sets and lists."""
-    secs = F.array_sort(F.transform("crit", lambda x: x["sec"]))
-    gaps = _pairs(secs, lambda a, b: (b - a) * 1000)
-    by_request = F.array_sort(F.col("crit"))
-    rapid = F.size(_pairs(by_request, lambda a, b: F.when(
+    """Indicators of updated (window, IP) rows from their aggregated sets and lists.
+
+    The lists are sorted as columns of their own: inside :func:`_pairs` they would be sorted again for every element.
+    """
+    gaps = _pairs(F.col("_secs"), lambda a, b: (b - a) * 1000)
+    rapid = F.size(_pairs(F.col("_by_request"), lambda a, b: F.when(
         (a["request"] == b["request"]) & ((b["sec"] - a["sec"]) * 1000 < gap_ms), F.lit(1))))
-    return df.select(
+    sorted_lists = df.withColumns({"_secs": F.sort_array("crit.sec"), "_by_request": F.sort_array("crit")})
+    return sorted_lists.select(
         F.col("window.start").alias("window_start"), "remote_addr", "ip_hits", "critical_hits",
         F.size("agents").cast("int").alias("agent_variety"),
         F.when(F.size("crit") < 2, F.lit(-1)).otherwise(F.array_min(gaps)).cast("bigint").alias("min_critical_gap_ms"),
@@ -54,9 +56,11 @@ def indicators_from_state(df: DataFrame, gap_ms: int = RAPID_GAP_MS) -> DataFram
 def crawler_metrics_stream(records: DataFrame, rules: MatchRules, sink_path: str, checkpoint: str,
                            delay: str = "1 hour", window_seconds: int = WINDOW_SECONDS) -> None:
     """Run the indicator stream over everything available, resuming from ``checkpoint``."""
-    decoded = decode_records(records)
-    events = decoded.filter(F.col("event_time").isNotNull() & F.col("remote_addr").isNotNull()) \
-        .withWatermark("event_time", delay).dropDuplicatesWithinWatermark(KEY) \
+    # The filter stays above the watermark.  Pushed down to the raw records, it would split and parse each of them again.
+    decoded = decode_records(records) \
+        .withColumn("event_time", F.when(F.col("remote_addr").isNotNull(), F.col("event_time")))
+    events = decoded.withWatermark("event_time", delay).filter(F.col("event_time").isNotNull()) \
+        .dropDuplicatesWithinWatermark(KEY) \
         .withColumn("critical", rules.is_critical(F.col("request"))) \
         .withColumn("sec", F.unix_seconds("event_time"))
     state = events.groupBy(F.window("event_time", f"{window_seconds} seconds").alias("window"), "remote_addr").agg(

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from loomspark.functions.records import RECORD_FIELDS
+from loomspark.functions.rules import MatchRules
 from loomspark.plans.io_jobs import DERBY, jdbc_url_for
 from loomspark.session import fresh_path
 from loomspark.sources import catalog
@@ -98,6 +99,30 @@ def record(ip: str, second: int) -> str:
     return "#CS#".join(values.get(name, "NULL") for name in RECORD_FIELDS)
 
 
+def test_indicators_sort_each_list_once_and_leave_out_odd_records(spark, monkeypatch):
+    source, sink, checkpoint = (fresh_path(spark, name) for name in ("records", "metrics", "checkpoint"))
+    rules = spark.createDataFrame([(1, "critical", "GET /buy.*", None, None, None)],
+                                  "rule_id long, rule_set string, expression string, flight_type int, "
+                                  "operation_type int, filter_type int")
+    lines = [record("10.0.0.1", second) for second in (9, 2, 2, 6)] + \
+        [record("10.0.0.2", 3), record("NULL", 1), record("10.0.0.1", 1).replace("2024-", "in "), "too#CS#short", None]
+    rows = [(0, offset, START, line) for offset, line in enumerate(lines)]
+    spark.createDataFrame(rows + rows[:2], crawler.RECORDS_SCHEMA).write.parquet(source)
+    plans, write = [], crawler.write_batch
+
+    def noted(df, *rest):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        write(df, *rest)
+
+    monkeypatch.setattr(crawler, "write_batch", noted)
+    crawler.crawler_metrics_stream(file_stream(spark, source, crawler.RECORDS_SCHEMA, 100), MatchRules.load(rules), sink,
+                                   checkpoint)
+    assert plans[0].count("sort_array(") == 2 and "array_sort(" not in plans[0]
+    found = crawler.read_crawler_metrics(spark, sink).orderBy("remote_addr").collect()
+    assert [(r.remote_addr, r.block_hits, r.ip_hits, r.critical_hits, r.min_critical_gap_ms, r.rapid_critical)
+            for r in found] == [("10.0.0.1", 5, 4, 4, 0, 1), ("10.0.0.2", 5, 1, 1, -1, 0)]
+
+
 def test_late_records_and_edited_flows_rescore_their_windows(spark):
     folder, source, checkpoint = (fresh_path(spark, name) for name in ("scores", "records", "checkpoint"))
     rules = spark.createDataFrame([(1, "critical", "GET /buy.*", None, None, None)],

inverted_index: count tokens row by row instead of holding all words of a task

Symptom: The index spilled to disk once a task read splits of the usual 128 MB.
Evidence: Each task kept every pair of word and document of its split in one hash table, though a word only repeats within its own document. Shuffling the texts by document first still spilled 1,809 MB.
Fix: Count the tokens of each row from its sorted words. Only documents that come in several rows are grouped and summed as before.
Effect: at 1 GB of input CPU 1130 -> 336 s, shuffle 2.20 -> 1.08 GB, spill 1.56 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 88 -> 16 s, peak JVM execution memory of a task 839 -> 42 MB; at 6 GB of input CPU 4087 -> 1572 s, shuffle 12.56 -> 6.55 GB, spill 9.35 -> 0.00 GB, read 5.89 -> 5.91 GB, longest task 74 -> 17 s, peak JVM execution memory of a task 1242 -> 50 MB; with hot keys, at 1 GB of input CPU 222 -> 168 s, shuffle 0.62 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 369 -> 42 MB.

@@ -22,10 +22,32 @@ def word_count(df: DataFrame, text_col: str, sep: str = " ") -> DataFrame:
     return _exploded_tokens(df, text_col, sep, []).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def _row_token_counts(df: DataFrame, doc_col: str, text_col: str, sep: str) -> DataFrame:
+    """Occurrences of each token within each row: the lengths of the runs of equal tokens once they are sorted."""
+    starts = F.array_compact(F.transform("_words", lambda word, i: F.when(
+        (word != "") & ((i == 0) | (word != F.get("_words", i - 1))), i)))
+    next_start = F.coalesce(F.get("_starts", F.col("_run") + 1), F.size("_words"))
+    # An inner explode would add a filter on the size of _starts, for which each text is split and sorted again.
+    return df.select(doc_col, F.sort_array(F.split(text_col, "\\Q" + sep + "\\E", -1)).alias("_words")) \
+        .withColumn("_starts", starts) \
+        .select(doc_col, "_words", "_starts", F.posexplode_outer("_starts").alias("_run", "_start")) \
+        .filter(F.col("_start").isNotNull()) \
+        .select(F.get("_words", F.col("_start")).alias("word"), doc_col,
+                (next_start - F.col("_start")).cast("bigint").alias("occurrences"))
+
+
 def inverted_index(df: DataFrame, doc_col: str, text_col: str, sep: str = " ") -> DataFrame:
-    """Occurrences of each token in each document."""
-    return _exploded_tokens(df, text_col, sep, [doc_col]).groupBy("word", doc_col) \
-        .agg(F.count(F.lit(1)).alias("occurrences"))
+    """Occurrences of each token in each document.
+
+    Tokens are counted row by row, so a task holds the words of one text and not of all its documents.  Only
+    documents that come in several rows are grouped, to add up their rows.
+    """
+    several = df.groupBy(F.col(doc_col).alias("_doc")).agg(F.count(F.lit(1)).alias("_rows")).filter("_rows > 1")
+    same = F.col(doc_col).eqNullSafe(F.col("_doc"))
+    texts = df.select(doc_col, text_col)
+    summed = _exploded_tokens(texts.join(several, same, "left_semi"), text_col, sep, [doc_col]) \
+        .groupBy("word", doc_col).agg(F.count(F.lit(1)).alias("occurrences"))
+    return _row_token_counts(texts.join(several, same, "left_anti"), doc_col, text_col, sep).unionByName(summed)
 
 
 def reduce_all(df: DataFrame, aggs: list[Column]) -> DataFrame:

@@ -133,3 +133,13 @@ def test_global_positions_keep_every_row_of_a_large_input(spark):
     ranked = ranking.global_positions(rows, [F.col("value").desc(), F.col("id")], "pos")
     found = ranked.agg(F.count("*"), F.countDistinct("id"), F.countDistinct("pos"), F.min("pos"), F.max("pos")).first()
     assert tuple(found) == (count, count, count, 1, count)
+
+
+def test_inverted_index_groups_only_documents_of_several_rows(spark):
+    rows = [(1, "b a  b B "), (2, "a"), (2, "a c a"), (3, None), (4, ""), (None, "x"), (None, "x y"), (5, " z")]
+    found = relational.inverted_index(spark.createDataFrame(rows, "doc long, text string"), "doc", "text")
+    assert {(r.word, r.doc): r.occurrences for r in found.collect()} == {
+        ("a", 1): 1, ("b", 1): 2, ("B", 1): 1, ("a", 2): 3, ("c", 2): 1, ("x", None): 2, ("y", None): 1, ("z", 5): 1}
+    assert found.count() == 8
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan.partition("Aggregate [word")[0]
